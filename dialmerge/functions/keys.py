@@ -12,10 +12,13 @@ def fold_key(c: Column) -> Column:
 
 
 def dedup_key(phone: Column, lead: Column, list_id: Column, disposition: Column,
-              date: Column) -> Column:
-    """phone|lead|list|disposition|UTC minute; NULL parts become '', pipes unescaped."""
+              date_secs: Column) -> Column:
+    """phone|lead|list|disposition|UTC minute; NULL parts become '', pipes unescaped.
+
+    date_secs is the call time as unix seconds.
+    """
     return F.concat_ws("|", fold_key(phone), fold_key(lead), fold_key(list_id),
-                       fold_key(disposition), utc_minute_text(date))
+                       fold_key(disposition), utc_minute_text(date_secs))
 
 
 def row_hash(key: Column) -> Column:

@@ -140,9 +140,12 @@ def to_utc(local_utc_wall: Column, rule: ZoneRule) -> Column:
     return local_utc_wall
 
 
-def utc_minute_text(ts: Column) -> Column:
-    """'yyyy-MM-dd HH:mm' of an instant in UTC, whatever the session zone."""
-    secs = F.unix_seconds(ts)
+def utc_minute_text(secs: Column) -> Column:
+    """'yyyy-MM-dd HH:mm' in UTC of an instant given as unix seconds (see with_unix_seconds).
+
+    Taking the seconds rather than the timestamp keeps the time expression
+    referenced once, so plans built on a long derivation of the time stay small.
+    """
     days = F.floor(secs / 86400).cast("int")
     sod = secs - days.cast("long") * 86400
     date_txt = F.date_from_unix_date(days).cast("string")

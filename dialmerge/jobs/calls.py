@@ -164,8 +164,8 @@ def staging_exact_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def verify_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows whose dedup key or row hash disagrees with their own columns."""
-    clean = _t(spark, tables_dir, "clean_calls")
-    expect = dedup_key(F.col("Phone"), F.col("LeadID"), F.col("ListID"), F.col("Disposition"), F.col("Date"))
+    clean = _t(spark, tables_dir, "clean_calls").withColumn("_secs", F.unix_seconds("Date"))
+    expect = dedup_key(F.col("Phone"), F.col("LeadID"), F.col("ListID"), F.col("Disposition"), F.col("_secs"))
     key_ok = F.coalesce(F.col("DedupKey") == expect, F.lit(False))
     hash_ok = F.coalesce(F.col("RowHash") == row_hash(F.col("DedupKey")), F.lit(False))
     out = clean.select("SourceFile", "DedupKey", "RowHash", key_ok.alias("key_ok"), hash_ok.alias("hash_ok"))

@@ -76,9 +76,11 @@ def call_fields(recs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
 
 def add_fingerprint(df: DataFrame) -> DataFrame:
     """Add DedupKey and RowHash from Phone, LeadID, ListID, Disposition and Date."""
+    df = df.withColumn("_date_secs", F.unix_seconds(F.col("Date")))
     key = dedup_key(F.col("Phone"), F.col("LeadID"), F.col("ListID"), F.col("Disposition"),
-                    F.col("Date"))
-    return df.withColumn("DedupKey", key).withColumn("RowHash", row_hash(F.col("DedupKey")))
+                    F.col("_date_secs"))
+    return (df.withColumn("DedupKey", key).withColumn("RowHash", row_hash(F.col("DedupKey")))
+            .drop("_date_secs"))
 
 
 def normalized_calls(recs: DataFrame, zone: str = DEFAULT_ZONE,
