@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dialmerge.functions.text import BOM, clean_header_name
 
@@ -108,3 +109,74 @@ def raw_json(cells: Column, header: Column) -> Column:
         F.size(winners) == 0, F.concat(F.lit('{"null":'), surplus, F.lit("}"))).otherwise(
         F.concat(F.substr(body, F.lit(1), F.length(body) - 1), F.lit(',"null":'), surplus, F.lit("}")))
     return F.when(F.size(cells) > n, with_surplus).otherwise(body)
+
+
+# One CSV field after a separator: a quoted field (quotes doubled inside) or
+# unquoted text up to the next comma; blanks and tabs after the comma are skipped.
+# Possessive quantifiers keep the regex engine from recursing per character.
+_CSV_FIELD = r'(?s),[ \t]*+("(?:[^"]++|"")*+"|[^,]*+)'
+
+
+def split_csv_record(raw: Column) -> Column:
+    """Cells of one raw CSV record (as the reader saw it), unquoted."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(_CSV_FIELD), 1)
+
+    def unquote(f):
+        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
+        inner = F.substr(f, F.lit(2), F.length(f) - 2)
+        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
+    return F.transform(fields, unquote)
+
+
+def same_path(path: Column) -> Column:
+    """One spelling of a local file URI ('file:///x' and 'file:/x' alike)."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
+
+
+def scan_exports(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Read CSV exports, each under its own header.
+
+    listing: one row per file with file_id and path (a path Spark can read).
+    Returns (files, rows): files holds file_id and header (the first record's
+    cells, a leading BOM dropped), rows holds file_id, row_no (1-based record
+    number after the header, empty records counted) and cells, for every
+    record after the header; an empty record has no cells.
+
+    Lines are read with their file offset; a line starts a record when the
+    quotes before it in the file are balanced, so quoted newlines stay inside
+    their record.  Each record's lines are joined and split into cells with
+    built-in regex functions.  Cell counts may differ by record, so no shared
+    schema can swap columns between files.  Record numbering runs per file,
+    so one file's lines are ordered within one task, as for any
+    non-splittable CSV.
+    """
+    paths = [r["path"] for r in listing.select("path").collect()]
+    if not paths:
+        files = listing.select("file_id", F.lit(None).cast("array<string>").alias("header")).limit(0)
+        rows = files.select("file_id", F.lit(0).alias("row_no"),
+                            F.lit(None).cast("array<string>").alias("cells"))
+        return files, rows
+    lines = spark.read.option("lineSep", "\n").text(paths)
+    v = F.regexp_replace(F.col("value"), "\r$", "")
+    ln = lines.select(F.col("_metadata.file_path").alias("path"),
+                      F.col("_metadata.file_block_start").alias("_blk"),
+                      F.monotonically_increasing_id().alias("_id"), v.alias("line"))
+    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
+    w = Window.partitionBy("path").orderBy("_blk", "_id")
+    before = F.coalesce(F.sum(quotes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ln = ln.withColumns({"_n": F.row_number().over(w), "_start": (before % 2 == 0).cast("int")})
+    ln = ln.withColumn("_rec", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    recs = ln.groupBy("path", "_rec").agg(
+        F.array_sort(F.collect_list(F.struct("_n", "line"))).alias("_parts"))
+    text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
+    text = F.when(F.col("_rec") == 1, F.regexp_replace(text, "^" + BOM, "")).otherwise(text)
+    recs = recs.select("path", "_rec", text.alias("_text"))
+    cells = F.when(F.col("_text") == "", F.array().cast("array<string>")).otherwise(
+        split_csv_record(F.col("_text")))
+    keyed = listing.select("file_id", same_path(F.col("path")).alias("_path"))
+    recs = recs.join(keyed, same_path(F.col("path")) == F.col("_path")).select(
+        "file_id", "_rec", cells.alias("cells"))
+    files = recs.where(F.col("_rec") == 1).select("file_id", F.col("cells").alias("header"))
+    rows = recs.where(F.col("_rec") > 1).select(
+        "file_id", (F.col("_rec") - 1).cast("int").alias("row_no"), "cells")
+    return files, rows
