@@ -31,7 +31,7 @@ from dialmerge.operators import files as fops
 from dialmerge.operators.matching import DEFAULT_TOL, merge_staging
 from dialmerge.operators.normalize import DEFAULT_ZONE, call_fields, normalized_calls
 from dialmerge.operators.ordered import insert_in_batch_order
-from dialmerge.schemas import (AUDIT_SCHEMA, CLEAN_COLUMNS, CLEAN_SCHEMA, LEDGER_SCHEMA,
+from dialmerge.schemas import (CLEAN_COLUMNS, CLEAN_SCHEMA, LEDGER_SCHEMA,
                                STAGING_COLUMNS, STAGING_SCHEMA)
 from dialmerge.session import scratch_dir
 from dialmerge.sources.exports import (DEFAULT_PREFIX, export_records, scan_exports, source_uri,
@@ -161,6 +161,42 @@ def archive_files(spark: SparkSession, pending: DataFrame, archive: str) -> Data
                        flag.alias("copied"))
 
 
+def commit_load(spark: SparkSession, result: LoadResult, tables: LoadTables,
+                steps=("clean", "staging", "audit", "ledger", "archive"),
+                processed_at: Column | None = None) -> None:
+    """Write a planned load to the tables, in the given steps.
+
+    Clean is appended before staging and the ledger last, so a run stopped
+    between any two steps can be rerun as is: files without a ledger row are
+    loaded again, and their calls, already in clean, match themselves.
+    """
+    stamp = processed_at if processed_at is not None else F.current_timestamp()
+    merged = result.first_merge_seq is not None
+    for step in steps:
+        if step == "clean" and merged:
+            result.inserted.select(*CLEAN_COLUMNS).write.mode("append").parquet(tables.clean)
+        elif step == "staging" and merged:
+            result.staged.select(*STAGING_COLUMNS).write.mode("append").parquet(tables.staging)
+        elif step == "audit":
+            audit_rows(result.counts).write.mode("append").parquet(tables.audit)
+        elif step == "ledger":
+            result.pending.select("file_id", "object_name", "uploaded_at",
+                                  stamp.alias("processed_at")).write.mode("append").parquet(tables.ledger)
+        elif step == "archive" and tables.archive:
+            archive_files(spark, result.pending, tables.archive)
+
+
+def plan_pending(spark: SparkSession, listing: DataFrame, history: DataFrame, tables: LoadTables,
+                 prefix: str = DEFAULT_PREFIX, zone: str = DEFAULT_ZONE, tol: int = DEFAULT_TOL,
+                 strict: bool = False, ingested_at: Column | None = None) -> LoadResult:
+    """Plan the load of listing's uploads that are under the prefix and not in the ledger."""
+    ledger = read_or_empty(spark, tables.ledger, LEDGER_SCHEMA)
+    pending = pending_uploads(listing, ledger, prefix)
+    staging = read_or_empty(spark, tables.staging, STAGING_SCHEMA, merge_schema=True)
+    clean = read_or_empty(spark, tables.clean, CLEAN_SCHEMA)
+    return plan_load(spark, pending, staging, history, clean, zone, tol, strict, ingested_at)
+
+
 def ingest_exports(spark: SparkSession, listing: DataFrame, history: DataFrame, tables: LoadTables,
                    prefix: str = DEFAULT_PREFIX, zone: str = DEFAULT_ZONE, tol: int = DEFAULT_TOL,
                    strict: bool = False, ingested_at: Column | None = None) -> DataFrame:
@@ -169,18 +205,6 @@ def ingest_exports(spark: SparkSession, listing: DataFrame, history: DataFrame,
     listing: one row per upload with file_id, path, bucket, object_name and
     uploaded_at.  Objects outside the prefix are ignored.
     """
-    ledger = read_or_empty(spark, tables.ledger, LEDGER_SCHEMA)
-    pending = pending_uploads(listing, ledger, prefix)
-    staging = read_or_empty(spark, tables.staging, STAGING_SCHEMA, merge_schema=True)
-    clean = read_or_empty(spark, tables.clean, CLEAN_SCHEMA)
-    result = plan_load(spark, pending, staging, history, clean, zone, tol, strict, ingested_at)
-    stamp = ingested_at if ingested_at is not None else F.current_timestamp()
-    if result.first_merge_seq is not None:
-        result.staged.select(*STAGING_COLUMNS).write.mode("append").parquet(tables.staging)
-        result.inserted.select(*CLEAN_COLUMNS).write.mode("append").parquet(tables.clean)
-    audit_rows(result.counts).write.mode("append").parquet(tables.audit)
-    done = result.pending.select("file_id", "object_name", "uploaded_at", stamp.alias("processed_at"))
-    done.write.mode("append").parquet(tables.ledger)
-    if tables.archive:
-        archive_files(spark, result.pending, tables.archive)
+    result = plan_pending(spark, listing, history, tables, prefix, zone, tol, strict, ingested_at)
+    commit_load(spark, result, tables)
     return result.inserted.select(*CLEAN_COLUMNS)
