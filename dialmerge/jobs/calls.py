@@ -216,3 +216,24 @@ def extract_raw_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
         "SourceFile", "RowHash", "field", F.posexplode("_list").alias("_i", "value")).select(
         "SourceFile", "RowHash", "field", (F.col("_i") + 1).cast("int").alias("pos"), "value")
     return single.unionByName(multi)
+
+
+def call_chains(spark: SparkSession, tables_dir: str, tol: int = M.DEFAULT_TOL) -> DataFrame:
+    """Chains of clean calls of one identity whose successive calls lie within tol."""
+    from dialmerge.operators.chains import call_chains as chains
+    return chains(_t(spark, tables_dir, "clean_calls"), tol)
+
+
+def dedupe_clean_table(spark: SparkSession, tables_dir: str, tol: int = M.DEFAULT_TOL,
+                       out: str | None = None) -> DataFrame:
+    """Write a de-duplicated copy of the clean table (all its columns) to a new folder.
+
+    Returns the kept rows' identity, Date, RowHash and SourceFile, read back
+    from the written copy.
+    """
+    from dialmerge.operators.chains import K_COLS, keep_spaced_calls
+    from dialmerge.session import scratch_dir
+    kept = keep_spaced_calls(_t(spark, tables_dir, "clean_calls"), tol)
+    out = out or scratch_dir(spark, "clean-deduped")
+    kept.write.parquet(out)
+    return spark.read.parquet(out).select(*K_COLS, "Date", "RowHash", "SourceFile")
