@@ -237,3 +237,34 @@ def dedupe_clean_table(spark: SparkSession, tables_dir: str, tol: int = M.DEFAUL
     out = out or scratch_dir(spark, "clean-deduped")
     kept.write.parquet(out)
     return spark.read.parquet(out).select(*K_COLS, "Date", "RowHash", "SourceFile")
+
+
+# DuckDB statement of the same reconciliation, written as the warehouse merge
+# reads: a left join to history kept where the unfolded history phone is NULL,
+# then an anti-join to clean.  Used to test merge_staging.
+_MATCH = """coalesce(CAST({a}.Phone AS VARCHAR), '') = coalesce(CAST({b}.Phone AS VARCHAR), '')
+   AND coalesce(CAST({a}.LeadID AS VARCHAR), '') = coalesce(CAST({b}.LeadID AS VARCHAR), '')
+   AND coalesce(CAST({a}.ListID AS VARCHAR), '') = coalesce(CAST({b}.ListID AS VARCHAR), '')
+   AND coalesce(CAST({a}.Disposition AS VARCHAR), '') = coalesce(CAST({b}.Disposition AS VARCHAR), '')
+   AND abs(epoch_us({a}.Date) - epoch_us({b}.Date)) < 61000000"""
+
+EXCLUDE_HISTORY_SQL = f"""
+SELECT S.Date, S.FirstName, S.LastName, S.CallNotes, S.Phone, S.Email, S.LeadID, S.SiteName,
+       S.ListID, S.Disposition, S.TalkTime, S.TermReason, S.SubscriberID, S.ListDescription,
+       S.Source, S.LeadType, S.Address, S.SourceLocalTime, S.SourceTimezone, S.SourceFile,
+       S.RowHash, S.DedupKey, S.IngestedAt
+FROM staged_calls S LEFT JOIN dial_history E ON {_MATCH.format(a="S", b="E")}
+WHERE E.Phone IS NULL
+"""
+
+MERGE_STAGING_SQL = f"""
+WITH src AS ({EXCLUDE_HISTORY_SQL})
+SELECT * FROM src
+WHERE NOT EXISTS (SELECT 1 FROM clean_calls T WHERE {_MATCH.format(a="src", b="T")})
+"""
+
+DEDUP_KEY_COLLISIONS_SQL = """
+SELECT DedupKey, count(*) AS rows, count(DISTINCT SourceFile) AS files,
+       min(Date) AS first_date, max(Date) AS last_date
+FROM clean_calls GROUP BY DedupKey HAVING count(*) >= 2
+"""
