@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dialmerge.functions.keys import dedup_key, fold_key, row_hash
 from dialmerge.functions.times import utc_date_text
+from dialmerge.operators import chains
 from dialmerge.operators import matching as M
-from dialmerge.schemas import CLEAN_COLUMNS, MATCH_KEYS, STAGING_COLUMNS
+from dialmerge.session import scratch_dir
+from dialmerge.schemas import CLEAN_COLUMNS, MATCH_KEYS
 from dialmerge.sources.exports import read_table
 
 TOLERANCE_STEPS = [0, 1, 5, 30, 60, 120, 300, 3600]
@@ -141,7 +144,6 @@ def match_key_skew(spark: SparkSession, tables_dir: str, top: int = 20) -> DataF
     s = by_key(_t(spark, tables_dir, "staged_calls"), "staged_rows")
     j = h.join(s, M.K_COLS, "left").fillna(0, ["staged_rows"])
     ranked = j.orderBy(F.col("history_rows").desc(), *M.K_COLS).limit(top)
-    from pyspark.sql.window import Window
     w = Window.orderBy(F.col("history_rows").desc(), *M.K_COLS)
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), *M.K_COLS,
                          "history_rows", F.col("staged_rows").cast("long").alias("staged_rows"))
@@ -220,8 +222,7 @@ def extract_raw_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def call_chains(spark: SparkSession, tables_dir: str, tol: int = M.DEFAULT_TOL) -> DataFrame:
     """Chains of clean calls of one identity whose successive calls lie within tol."""
-    from dialmerge.operators.chains import call_chains as chains
-    return chains(_t(spark, tables_dir, "clean_calls"), tol)
+    return chains.call_chains(_t(spark, tables_dir, "clean_calls"), tol)
 
 
 def dedupe_clean_table(spark: SparkSession, tables_dir: str, tol: int = M.DEFAULT_TOL,
@@ -231,12 +232,10 @@ def dedupe_clean_table(spark: SparkSession, tables_dir: str, tol: int = M.DEFAUL
     Returns the kept rows' identity, Date, RowHash and SourceFile, read back
     from the written copy.
     """
-    from dialmerge.operators.chains import K_COLS, keep_spaced_calls
-    from dialmerge.session import scratch_dir
-    kept = keep_spaced_calls(_t(spark, tables_dir, "clean_calls"), tol)
+    kept = chains.keep_spaced_calls(_t(spark, tables_dir, "clean_calls"), tol)
     out = out or scratch_dir(spark, "clean-deduped")
     kept.write.parquet(out)
-    return spark.read.parquet(out).select(*K_COLS, "Date", "RowHash", "SourceFile")
+    return spark.read.parquet(out).select(*chains.K_COLS, "Date", "RowHash", "SourceFile")
 
 
 # DuckDB statement of the same reconciliation, written as the warehouse merge
