@@ -4,7 +4,8 @@ Chain starts come from the gap to the previous call of the identity.  The
 previous call is found inside (identity, hour bucket) partitions, and for a
 bucket's first call from the bucket summaries of the identity (one row per
 bucket), so an identity holding a large share of all calls is still spread
-over many partitions.
+over many partitions.  The spaced de-duplication follows "next kept" links
+by pointer doubling, so it needs no per-chain arrays either.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql.window import Window
 from dialmerge.functions.keys import fold_key
 from dialmerge.operators.matching import DEFAULT_TOL, _band
 from dialmerge.schemas import MATCH_KEYS
+from dialmerge.session import scratch_dir
 
 K_COLS = ["k_phone", "k_lead", "k_list", "k_disposition"]
 BUCKET_SECONDS = 3600
@@ -61,25 +63,54 @@ def call_chains(calls: DataFrame, tol: int = DEFAULT_TOL) -> DataFrame:
     ).drop("_chain")
 
 
-def keep_spaced_calls(calls: DataFrame, tol: int = DEFAULT_TOL) -> DataFrame:
+def _next_spaced(nodes: DataFrame, w_gap: int, tile: int) -> DataFrame:
+    """For each node (_id, K_COLS, _us): _nxt, the first node of its identity in [_us + W, _us + 2W)."""
+    probes = nodes.select(*K_COLS, "_us", "_id", F.floor(F.col("_us") / tile).alias("_tile"),
+                          F.lit(None).cast("long").alias("_t"))
+    us = F.col("_us")
+    tiles = F.array_distinct(F.array(F.floor(us / tile), F.floor((us - 2 * w_gap + 1) / tile)))
+    targets = nodes.select(*K_COLS, "_us", F.lit(None).cast("long").alias("_id"),
+                           F.explode(tiles).alias("_tile"), F.struct("_us", "_id").alias("_t"))
+    frame = Window.partitionBy(*K_COLS, "_tile").orderBy("_us").rangeBetween(w_gap, 2 * w_gap - 1)
+    both = probes.select(*targets.columns[:-1], F.lit(None).cast("struct<_us:bigint,_id:bigint>").alias("_t")) \
+        .unionByName(targets)
+    got = both.withColumn("_first", F.min("_t").over(frame)).where(F.col("_id").isNotNull())
+    return got.select("_id", F.col("_first._id").alias("_nxt"))
+
+
+def keep_spaced_calls(calls: DataFrame, tol: int = DEFAULT_TOL, tile_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Per identity, the earliest call and each call more than tol seconds after the last kept.
 
     Calls with a NULL Date are all kept.  Of calls with equal identity and
-    Date one is kept.  The greedy choice runs per chain over the chain's
-    distinct times (a call more than tol after its predecessor is always kept,
-    so chains are independent).
+    Date one is kept.  The next kept time after t is the first time at least
+    tol + 1 s later; if none lies within another tol + 1 s, the next time
+    starts a new chain and is kept anyway.  So the kept times are the chain
+    starts and everything they reach through that "next" link, found by
+    pointer doubling: each round joins the marked set with the 2^k-th links,
+    and the rounds stop when no link of that length exists.  Every step is a
+    join on node ids or a windowed pass over (identity, tile), so no
+    identity or chain is gathered into one task.
     """
+    spark = calls.sparkSession
     w_gap = _band(tol)
+    tile = max(2 * w_gap, tile_seconds * 1_000_000)
     dated = with_chain(with_identity(calls).where(F.col("Date").isNotNull()), tol)
     one = dated.withColumn("_pick", F.row_number().over(
-        Window.partitionBy(*K_COLS, "_us").orderBy("RowHash", "SourceFile"))).where("_pick = 1")
-    times = one.groupBy(*K_COLS, "_chain").agg(F.array_sort(F.collect_list("_us")).alias("_t"))
-    kept = F.aggregate(
-        F.slice("_t", 2, F.greatest(F.size("_t") - 1, F.lit(1))),
-        F.array(F.element_at("_t", 1)),
-        lambda acc, t: F.when(t - F.element_at(acc, -1) >= w_gap, F.concat(acc, F.array(t))).otherwise(acc))
-    kept = F.when(F.size("_t") == 1, F.col("_t")).otherwise(kept)
-    keep = times.select(*K_COLS, F.explode(kept).alias("_us"))
-    out = one.join(keep, [*K_COLS, "_us"], "left_semi").drop("_us", "_chain", "_pick")
+        Window.partitionBy(*K_COLS, "_us").orderBy("RowHash", "SourceFile"))).where("_pick = 1").drop("_pick")
+    nodes = _save(one.withColumn("_id", F.monotonically_increasing_id()), spark, "spaced-nodes")
+    links = _save(_next_spaced(nodes.select("_id", *K_COLS, "_us"), w_gap, tile), spark, "spaced-links")
+    marked = _save(nodes.where(F.col("_us") == F.col("_chain")).select("_id"), spark, "spaced-marked")
+    while links.where(F.col("_nxt").isNotNull()).limit(1).count() > 0:
+        reached = marked.join(links, "_id").where(F.col("_nxt").isNotNull()).select(F.col("_nxt").alias("_id"))
+        marked = _save(marked.unionByName(reached).distinct(), spark, "spaced-marked")
+        hop = links.alias("a").join(links.alias("b"), F.col("a._nxt") == F.col("b._id"), "left")
+        links = _save(hop.select(F.col("a._id").alias("_id"), F.col("b._nxt").alias("_nxt")), spark, "spaced-links")
+    out = nodes.join(marked, "_id", "left_semi").drop("_id", "_us", "_chain")
     undated = with_identity(calls).where(F.col("Date").isNull())
     return out.unionByName(undated)
+
+
+def _save(df: DataFrame, spark, purpose: str) -> DataFrame:
+    path = scratch_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
