@@ -11,7 +11,7 @@ from dialmerge.functions.times import resolve_zone, to_utc, wall_clock_as_utc
 from dialmerge.operators.normalize import DEFAULT_ZONE, TEXT_FIELDS, call_fields, add_fingerprint, normalized_calls
 from dialmerge.schemas import CONSTANT_NULL_COLUMNS
 from dialmerge.sources.exports import (DEFAULT_PREFIX, LEAD_FIELDS, MAPPED_FIELDS, export_records,
-                                       raw_json, read_table, source_uri, under_prefix)
+                                       raw_json_of, read_table, source_uri, under_prefix)
 
 
 def _tables(spark, tables_dir):
@@ -95,7 +95,7 @@ def capture_raw_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record as JSON under its original headers, surplus cells included."""
     files, rows = _tables(spark, tables_dir)
     recs = export_records(files, rows, keep_cells=True)
-    return recs.select("file_id", "row_no", raw_json(F.col("cells"), F.col("header")).alias("_raw"))
+    return recs.select("file_id", "row_no", raw_json_of(F.col("cells"), F.col("raw_keys")).alias("_raw"))
 
 
 def project_calls(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dialmerge.functions.text import clean_text, digits_only, edge_trim
 from dialmerge.functions.times import (offset_label, resolve_zone, row_offset, shift_hours,
                                        to_utc, wall_clock_as_utc, with_local_time)
 from dialmerge.schemas import CONSTANT_NULL_COLUMNS, STAGING_COLUMNS
-from dialmerge.sources.exports import LEAD_FIELDS, raw_json, source_uri
+from dialmerge.sources.exports import LEAD_FIELDS, raw_json_of, source_uri
 
 DEFAULT_ZONE = "UTC-7"
 
@@ -94,7 +94,7 @@ def normalized_calls(recs: DataFrame, zone: str = DEFAULT_ZONE,
     calls = add_fingerprint(call_fields(recs, zone).where(F.col("good")))
     calls = calls.withColumns({
         "SourceFile": source_uri(F.col("bucket"), F.col("object_name")),
-        "_raw": raw_json(F.col("cells"), F.col("header")),
+        "_raw": raw_json_of(F.col("cells"), F.col("raw_keys")),
         "IngestedAt": ingested_at if ingested_at is not None else F.lit(None).cast("timestamp"),
         **{c: F.lit(None).cast("string") for c in CONSTANT_NULL_COLUMNS},
     })

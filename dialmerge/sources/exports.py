@@ -51,10 +51,11 @@ def last_position(names: Column, name: str) -> Column:
 
 
 def file_layouts(files: DataFrame) -> DataFrame:
-    """One row per file with a header: its cleaned names and each mapped field's position."""
+    """One row per file with a header: its cleaned names, each mapped field's position
+    and the raw JSON keys with the 0-based positions whose cells they take."""
     named = files.where(F.col("header").isNotNull()).withColumn("names", header_names(F.col("header")))
     pos = F.struct(*[last_position(F.col("names"), f).alias(f) for f in MAPPED_FIELDS])
-    return named.withColumn("pos", pos)
+    return named.withColumns({"pos": pos, "raw_keys": raw_keys(F.col("header"))})
 
 
 def cell_at(cells: Column, position: Column) -> Column:
@@ -74,43 +75,69 @@ def export_records(files: DataFrame, rows: DataFrame, file_columns=(),
     extra = [c for c in file_columns if c not in ("file_id",)]
     lay_cols = ["file_id", "pos", *extra]
     if keep_cells:
-        lay_cols += ["header", "names"]
-    recs = rows.where(F.size("cells") > 0).select("file_id", "row_no", "cells")
+        lay_cols += ["header", "names", "raw_keys"]
+    recs = with_parallelism(rows.where(F.size("cells") > 0).select("file_id", "row_no", "cells"))
     joined = recs.join(layouts.select(*lay_cols), "file_id")
     fields = [cell_at(F.col("cells"), F.col("pos")[f]).alias(f) for f in MAPPED_FIELDS]
     out = ["file_id", "row_no", *fields, *extra]
     if keep_cells:
-        out += ["cells", "header", "names", "pos"]
+        out += ["cells", "header", "names", "pos", "raw_keys"]
     return joined.select(*out)
 
 
+def with_parallelism(df: DataFrame) -> DataFrame:
+    """Spread a scan that came out in fewer partitions than the cluster has cores.
+
+    A large input arrives in many splits and passes unchanged; a table held
+    in one or two parquet row groups would otherwise run every later
+    per-record expression in one or two tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def records_under_prefix(spark_files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     return spark_files.where(under_prefix(F.col("object_name"), prefix))
 
 
-def raw_json(cells: Column, header: Column) -> Column:
-    """The record as a JSON object of original header text to cell.
+def raw_keys(header: Column) -> Column:
+    """The raw JSON keys of a header and the 0-based position each takes its cell from.
 
-    A leading BOM of the first header is dropped; of identical header texts the
-    later cell wins; a short record gives nulls; surplus cells form a list
-    under the key "null".
+    A leading BOM of the first header is dropped; of identical header texts
+    only the last position is kept.  Computed once per file.
     """
     keys = F.transform(header, lambda h, i: F.when(i == 0, F.regexp_replace(h, "^" + BOM, "")).otherwise(h))
     n = F.size(keys)
     winners = F.filter(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: (i <= n) & (n - F.array_position(F.reverse(keys), F.element_at(keys, i)) + 1 == i))
-    m = F.map_from_arrays(
-        F.transform(winners, lambda i: F.element_at(keys, i)),
-        F.transform(winners, lambda i: F.when(i <= F.size(cells), F.element_at(cells, i))))
-    body = F.to_json(m)
+        F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
+        lambda i: (i < n) & (n - F.array_position(F.reverse(keys), F.get(keys, i)) == i))
+    return F.struct(F.transform(winners, lambda i: F.get(keys, i)).alias("keys"), winners.alias("at"),
+                    n.alias("n"))
+
+
+def raw_json_of(cells: Column, rk: Column) -> Column:
+    """The record as a JSON object of original header text to cell (see raw_json)."""
+    n = rk["n"]
+    body = F.to_json(F.map_from_arrays(rk["keys"], F.transform(rk["at"], lambda i: F.get(cells, i))))
     surplus = F.to_json(F.slice(cells, n + 1, F.greatest(F.size(cells) - n, F.lit(1))))
     with_surplus = F.when(
-        F.size(winners) == 0, F.concat(F.lit('{"null":'), surplus, F.lit("}"))).otherwise(
+        F.size(rk["keys"]) == 0, F.concat(F.lit('{"null":'), surplus, F.lit("}"))).otherwise(
         F.concat(F.substr(body, F.lit(1), F.length(body) - 1), F.lit(',"null":'), surplus, F.lit("}")))
     return F.when(F.size(cells) > n, with_surplus).otherwise(body)
 
 
+def raw_json(cells: Column, header: Column) -> Column:
+    """The record as a JSON object of original header text to cell.
+
+    A leading BOM of the first header is dropped; of identical header texts the
+    later cell wins; a short record gives nulls; surplus cells form a list
+    under the key "null".
+    """
+    return raw_json_of(cells, raw_keys(header))
+
+
 # One CSV field after a separator: a quoted field (quotes doubled inside) or
 # unquoted text up to the next comma; blanks and tabs after the comma are skipped.
 # Possessive quantifiers keep the regex engine from recursing per character.
