@@ -91,11 +91,21 @@ def normalized_calls(recs: DataFrame, zone: str = DEFAULT_ZONE,
     keep_cells=True)``.  Output: file_id, row_no and the staging columns;
     IngestedAt is the given column or NULL.
     """
-    calls = add_fingerprint(call_fields(recs, zone).where(F.col("good")))
+    return judged_calls(recs, zone, ingested_at).where(F.col("good")).drop("good")
+
+
+def judged_calls(recs: DataFrame, zone: str = DEFAULT_ZONE, ingested_at=None) -> DataFrame:
+    """Every record with its verdict good and, for good ones, its staging columns.
+
+    One pass gives both the rows to stage and the per-file counts.
+    """
+    fields = call_fields(recs, zone)
+    calls = add_fingerprint(fields).withColumns({
+        c: F.when(F.col("good"), F.col(c)) for c in ("DedupKey", "RowHash")})
     calls = calls.withColumns({
         "SourceFile": source_uri(F.col("bucket"), F.col("object_name")),
         "_raw": raw_json_of(F.col("cells"), F.col("raw_keys")),
         "IngestedAt": ingested_at if ingested_at is not None else F.lit(None).cast("timestamp"),
         **{c: F.lit(None).cast("string") for c in CONSTANT_NULL_COLUMNS},
     })
-    return calls.select("file_id", "row_no", *STAGING_COLUMNS)
+    return calls.select("file_id", "row_no", "good", *STAGING_COLUMNS)
