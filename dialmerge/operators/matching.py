@@ -76,11 +76,11 @@ def band_counts(probe: DataFrame, targets: Mapping[str, tuple[DataFrame, Mapping
     w_max = _band(max(live_tols))
     tile = max(2 * w_max, tile_seconds * _US)
     payload = F.struct(*[F.col(c) for c in probe_cols]).alias("_p")
-    dated = probe.where(F.col("Date").isNotNull())
-    undated = probe.where(F.col("Date").isNull()).withColumns(zero)
 
+    # Probe rows with a NULL time get a NULL tile, which no target row has, so
+    # they count 0 without a second scan of the probe side.
     flags = {n: F.lit(0) for n in names}
-    parts = [dated.select(*match_keys(dated, keys), F.lit(True).alias("_probe"),
+    parts = [probe.select(*match_keys(probe, keys), F.lit(True).alias("_probe"),
                           *[v.alias(f"_f_{n}") for n, v in flags.items()], payload)]
     p_type = parts[0].schema["_p"].dataType
     for tdf, conds in targets.values():
@@ -109,10 +109,10 @@ def band_counts(probe: DataFrame, targets: Mapping[str, tuple[DataFrame, Mapping
         b = _band(t)
         upto = F.sum(f"_f_{n}").over(w.rangeBetween(Window.unboundedPreceding, b - 1))
         before = F.sum(f"_f_{n}").over(w.rangeBetween(Window.unboundedPreceding, -b))
-        counts[out] = (upto - F.coalesce(before, F.lit(0))).cast("long")
+        counts[out] = F.when(F.col("_us").isNull(), F.lit(0)).otherwise(
+            F.coalesce(upto, F.lit(0)) - F.coalesce(before, F.lit(0))).cast("long")
     got = u.withColumns(counts).where(F.col("_probe"))
-    got = got.select(*[F.col("_p")[c].alias(c) for c in probe_cols], *count_cols.values())
-    return got.unionByName(undated)
+    return got.select(*[F.col("_p")[c].alias(c) for c in probe_cols], *count_cols.values())
 
 
 def band_pairs(left: DataFrame, right: DataFrame, tol: int = DEFAULT_TOL,
@@ -165,10 +165,19 @@ def history_targets(history: DataFrame) -> dict:
     return {"history": (history, {"h_all": F.lit(True), "h_null": F.col("Phone").isNull()})}
 
 
+def _pruned(df: DataFrame, keep: Iterable[str] | None, keys: Iterable[str] = MATCH_KEYS) -> DataFrame:
+    """df reduced to the kept columns plus what matching reads, so the band pass
+    shuffles no column the result drops."""
+    if keep is None:
+        return df
+    need = list(dict.fromkeys([*keep, *keys, "Date"]))
+    return df.select(*[c for c in need if c in df.columns])
+
+
 def exclude_history(staged: DataFrame, history: DataFrame, tol: int = DEFAULT_TOL,
                     strict: bool = False, keep: Iterable[str] | None = None) -> DataFrame:
     """Staged rows that history does not hold within tol (with the NULL-phone leak unless strict)."""
-    counted = band_counts(staged, history_targets(history), [tol])
+    counted = band_counts(_pruned(staged, keep), history_targets(history), [tol])
     out = expand_copies(counted, history_copies(F.col("h_all"), F.col("h_null"), strict))
     return out.select(*(keep or staged.columns))
 
@@ -176,7 +185,7 @@ def exclude_history(staged: DataFrame, history: DataFrame, tol: int = DEFAULT_TO
 def merge_new_calls(source: DataFrame, clean: DataFrame, tol: int = DEFAULT_TOL,
                     keep: Iterable[str] | None = None) -> DataFrame:
     """Insert-only merge: source rows matching no clean row, repeats kept."""
-    counted = band_counts(source, {"clean": (clean, {"c_all": F.lit(True)})}, [tol])
+    counted = band_counts(_pruned(source, keep), {"clean": (clean, {"c_all": F.lit(True)})}, [tol])
     return counted.where(F.col("c_all") == 0).select(*(keep or source.columns))
 
 
@@ -187,7 +196,7 @@ def merge_staging(staged: DataFrame, history: DataFrame, clean: DataFrame, tol:
     One shuffle: staging, history and clean are counted in a single band pass.
     """
     targets = {**history_targets(history), "clean": (clean, {"c_all": F.lit(True)})}
-    counted = band_counts(staged, targets, [tol])
+    counted = band_counts(_pruned(staged, keep), targets, [tol])
     copies = F.when(F.col("c_all") > 0, 0).otherwise(
         history_copies(F.col("h_all"), F.col("h_null"), strict))
     out = expand_copies(counted, copies)
