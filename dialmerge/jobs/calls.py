@@ -232,10 +232,11 @@ def dedupe_clean_table(spark: SparkSession, tables_dir: str, tol: int = M.DEFAUL
     Returns the kept rows' identity, Date, RowHash and SourceFile, read back
     from the written copy.
     """
-    kept = chains.keep_spaced_calls(_t(spark, tables_dir, "clean_calls"), tol)
+    clean = _t(spark, tables_dir, "clean_calls")
+    kept = chains.keep_spaced_calls(clean, tol)
     out = out or scratch_dir(spark, "clean-deduped")
-    kept.write.parquet(out)
-    return spark.read.parquet(out).select(*chains.K_COLS, "Date", "RowHash", "SourceFile")
+    kept.select(*clean.columns).write.parquet(out)
+    return chains.with_identity(spark.read.parquet(out)).select(*chains.K_COLS, "Date", "RowHash", "SourceFile")
 
 
 # DuckDB statement of the same reconciliation, written as the warehouse merge

@@ -10,6 +10,7 @@ from dialmerge.functions.text import clean_header_name, edge_trim, has_digit, is
 from dialmerge.functions.times import resolve_zone, to_utc, wall_clock_as_utc
 from dialmerge.operators.normalize import DEFAULT_ZONE, TEXT_FIELDS, call_fields, add_fingerprint, normalized_calls
 from dialmerge.schemas import CONSTANT_NULL_COLUMNS
+from dialmerge.session import scratch_dir
 from dialmerge.sources.exports import (DEFAULT_PREFIX, LEAD_FIELDS, MAPPED_FIELDS, export_records,
                                        raw_json_of, read_table, source_uri, under_prefix)
 
@@ -82,13 +83,20 @@ def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fields(spark, tables_dir).select("file_id", "row_no", "good")
 
 
-def list_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rejected records with their call date text and the reason."""
-    df = _fields(spark, tables_dir).where(~F.col("good"))
+def list_rejected_rows(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Rejected records with their call date text and the reason, kept in a quarantine table.
+
+    The records are appended to the quarantine table (a new table under the
+    checkpoint folder unless a path is given) and read back from it.
+    """
+    df = _fields(spark, tables_dir, keep_cells=True).where(~F.col("good"))
     reason = (F.when(F.col("call_date").isNull(), F.lit("missing"))
               .when(is_blank(F.col("call_date")), F.lit("blank"))
               .otherwise(F.lit("unparseable")))
-    return df.select("file_id", "row_no", "call_date", reason.alias("reason"))
+    quarantine = quarantine or scratch_dir(spark, "quarantine")
+    df.select("file_id", "row_no", "call_date", reason.alias("reason"), "cells").write.mode(
+        "append").parquet(quarantine)
+    return spark.read.parquet(quarantine).select("file_id", "row_no", "call_date", "reason")
 
 
 def capture_raw_json(spark: SparkSession, tables_dir: str) -> DataFrame:
