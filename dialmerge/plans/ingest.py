@@ -161,6 +161,18 @@ def archive_files(spark: SparkSession, pending: DataFrame, archive: str) -> Data
                        flag.alias("copied"))
 
 
+def archive_and_record(spark: SparkSession, listing: DataFrame, tables: LoadTables,
+                       prefix: str = DEFAULT_PREFIX, processed_at: Column | None = None) -> DataFrame:
+    """Archive the pending uploads of listing and append them to the ledger; return the plan."""
+    ledger = read_or_empty(spark, tables.ledger, LEDGER_SCHEMA)
+    pending = save(pending_uploads(listing, ledger, prefix), "archive-pending")
+    plan = save(archive_files(spark, pending, tables.archive), "archive-plan")
+    stamp = processed_at if processed_at is not None else F.current_timestamp()
+    pending.select("file_id", "object_name", "uploaded_at",
+                   stamp.alias("processed_at")).write.mode("append").parquet(tables.ledger)
+    return plan
+
+
 def commit_load(spark: SparkSession, result: LoadResult, tables: LoadTables,
                 steps=("clean", "staging", "audit", "ledger", "archive"),
                 processed_at: Column | None = None) -> None:
