@@ -47,11 +47,10 @@ def write_ndjson(calls: DataFrame, root: str, prefix: str = NDJSON_PREFIX) -> Da
     order = "seq" if "seq" in calls.columns else "file_id"
     last = calls.groupBy("object_name").agg(F.max(order).alias("_last"))
     keep = calls.join(last, "object_name").where(F.col(order) == F.col("_last"))
-    out = keep.select("object_name", "row_no", *[
+    out = keep.select(F.sha2(F.col("object_name"), 256).alias("_key"), "row_no", *[
         rfc3339_utc(F.col("Date")).alias("Date") if c == "Date" else F.col(c) for c in NDJSON_COLUMNS])
     tmp = scratch_dir(spark, "ndjson")
-    (out.withColumn("_key", F.sha2(F.col("object_name"), 256)).repartition("_key")
-     .sortWithinPartitions("_key", "row_no").drop("row_no")
+    (out.repartition("_key").sortWithinPartitions("_key", "row_no").drop("row_no")
      .write.partitionBy("_key").option("ignoreNullFields", False).json(tmp))
     keys = keep.select("object_name", F.sha2(F.col("object_name"), 256).alias("_key")).distinct().collect()
     jvm = spark.sparkContext._jvm
@@ -85,6 +84,10 @@ def load_staging(spark: SparkSession, paths: list[str], staging: str) -> DataFra
     """
     recs = spark.read.option("primitivesAsString", True).json(paths)
     types = {f.name: f.dataType for f in STAGING_SCHEMA.fields}
-    cols = [F.col(f"`{c}`").cast(types[c]).alias(c) if c in types else F.col(f"`{c}`") for c in recs.columns]
+    known = [c for c in types if c in recs.columns]
+    added = [c for c in recs.columns if c not in types]
+    cols = [F.col(f"`{c}`").cast(types[c]).alias(c) for c in known] + [F.col(f"`{c}`") for c in added]
     recs.select(*cols).write.mode("append").parquet(staging)
-    return spark.read.option("mergeSchema", True).parquet(staging)
+    table = spark.read.option("mergeSchema", True).parquet(staging)
+    order = [c for c in types if c in table.columns] + [c for c in table.columns if c not in types]
+    return table.select(*[F.col(f"`{c}`") for c in order])
