@@ -136,17 +136,23 @@ def clean_near_duplicates(spark: SparkSession, tables_dir: str, tol: int = M.DEF
 
 
 def match_key_skew(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
-    """The identity keys holding the most history rows, with their staged rows."""
-    def by_key(df, name):
-        return df.select(*[fold_key(F.col(k)).alias(kc) for k, kc in zip(MATCH_KEYS, M.K_COLS)]) \
-                 .groupBy(*M.K_COLS).agg(F.count(F.lit(1)).alias(name))
-    h = by_key(_t(spark, tables_dir, "dial_history"), "history_rows")
-    s = by_key(_t(spark, tables_dir, "staged_calls"), "staged_rows")
-    j = h.join(s, M.K_COLS, "left").fillna(0, ["staged_rows"])
-    ranked = j.orderBy(F.col("history_rows").desc(), *M.K_COLS).limit(top)
-    w = Window.orderBy(F.col("history_rows").desc(), *M.K_COLS)
-    return ranked.select(F.row_number().over(w).cast("int").alias("rank"), *M.K_COLS,
-                         "history_rows", F.col("staged_rows").cast("long").alias("staged_rows"))
+    """The identity keys holding the most history rows, with their staged rows.
+
+    History is aggregated per key (partial, map-side), the top keys are taken
+    with a distributed top-k, and only those keys are counted in staging.
+    """
+    def keyed(df):
+        return df.select(*[fold_key(F.col(k)).alias(kc) for k, kc in zip(MATCH_KEYS, M.K_COLS)])
+    h = keyed(_t(spark, tables_dir, "dial_history")).groupBy(*M.K_COLS).agg(
+        F.count(F.lit(1)).alias("history_rows"))
+    order = [F.col("history_rows").desc(), *[F.col(k).asc() for k in M.K_COLS]]
+    ranked = h.orderBy(*order).limit(top)
+    staged = keyed(_t(spark, tables_dir, "staged_calls")).join(F.broadcast(ranked.select(*M.K_COLS)), M.K_COLS)
+    s = staged.groupBy(*M.K_COLS).agg(F.count(F.lit(1)).alias("staged_rows"))
+    j = ranked.join(s, M.K_COLS, "left")
+    w = Window.orderBy(*order)
+    return j.select(F.row_number().over(w).cast("int").alias("rank"), *M.K_COLS, "history_rows",
+                    F.coalesce(F.col("staged_rows"), F.lit(0)).cast("long").alias("staged_rows"))
 
 
 def dedup_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,3 +274,20 @@ SELECT DedupKey, count(*) AS rows, count(DISTINCT SourceFile) AS files,
        min(Date) AS first_date, max(Date) AS last_date
 FROM clean_calls GROUP BY DedupKey HAVING count(*) >= 2
 """
+
+MATCH_KEY_SKEW_SQL = """
+WITH h AS (
+  SELECT coalesce(CAST(Phone AS VARCHAR), '') AS k_phone, coalesce(CAST(LeadID AS VARCHAR), '') AS k_lead,
+         coalesce(CAST(ListID AS VARCHAR), '') AS k_list, coalesce(CAST(Disposition AS VARCHAR), '') AS k_disposition,
+         count(*) AS history_rows
+  FROM dial_history GROUP BY ALL),
+s AS (
+  SELECT coalesce(CAST(Phone AS VARCHAR), '') AS k_phone, coalesce(CAST(LeadID AS VARCHAR), '') AS k_lead,
+         coalesce(CAST(ListID AS VARCHAR), '') AS k_list, coalesce(CAST(Disposition AS VARCHAR), '') AS k_disposition,
+         count(*) AS staged_rows
+  FROM staged_calls GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY history_rows DESC, h.k_phone, h.k_lead, h.k_list, h.k_disposition) AS INT)
+         AS rank, h.k_phone, h.k_lead, h.k_list, h.k_disposition, history_rows, coalesce(staged_rows, 0) AS staged_rows
+FROM h LEFT JOIN s USING (k_phone, k_lead, k_list, k_disposition)
+ORDER BY rank LIMIT 20
+"""

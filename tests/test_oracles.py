@@ -48,3 +48,8 @@ def test_listing_jobs_match_sql(spark, data_dir):
         [(r[1], r[2], list(r[3])) for r in duck(data_dir, files.DUPLICATE_UPLOADS_SQL)]
     assert [(r[0], r[1], r[2]) for r in rows(calls.dedup_key_collisions(spark, d))] == \
         [(r[0], r[1], r[2]) for r in duck(data_dir, calls.DEDUP_KEY_COLLISIONS_SQL)]
+
+
+def test_key_skew_matches_sql(spark, data_dir):
+    got = rows(calls.match_key_skew(spark, f"{data_dir}/sf0.001"))
+    assert got == duck(data_dir, calls.MATCH_KEY_SKEW_SQL)
