@@ -30,9 +30,12 @@ _US24_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/([0-9]{4}|[0-9]{2}) [0-9]{1,2}:[0-9]{1,2}
 _US12_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/([0-9]{4}|[0-9]{2}) [0-9]{1,2}:[0-9]{1,2} [AaPp][Mm]$"
 
 
-def with_local_time(df: DataFrame, text_col: str, out_col: str = "local_time") -> DataFrame:
+def with_local_time(df: DataFrame, text_col: str, out_col: str = "local_time",
+                    wall_col: str | None = None) -> DataFrame:
     """Add out_col: the local time (TIMESTAMP_NTZ) read from text_col, or NULL.
 
+    With wall_col, also add the instant whose UTC wall clock equals that local
+    time, built from the same fields (cheaper than taking it apart again).
     Built in stages so each intermediate value is computed once per row.
     """
     s = collapse_ws(edge_trim(F.col(text_col)))
@@ -60,6 +63,10 @@ def with_local_time(df: DataFrame, text_col: str, out_col: str = "local_time") -
     ts = F.try_make_timestamp_ntz(F.col("_lt_y"), F.col("_lt_mo"), F.col("_lt_d"), F.col("_lt_h"),
                                   F.col("_lt_mi"), F.col("_lt_sec"))
     df = df.withColumn(out_col, F.when(ok, ts))
+    if wall_col:
+        wall = F.try_make_timestamp(F.col("_lt_y"), F.col("_lt_mo"), F.col("_lt_d"), F.col("_lt_h"),
+                                    F.col("_lt_mi"), F.col("_lt_sec"), F.lit("UTC"))
+        df = df.withColumn(wall_col, F.when(ok, wall))
     return df.drop("_lt_s", "_lt_shape", "_lt_p", "_lt_y", "_lt_mo", "_lt_d", "_lt_h", "_lt_mi",
                    "_lt_sec")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dialmerge.functions.keys import dedup_key, row_hash
 from dialmerge.functions.text import clean_text, digits_only, edge_trim
 from dialmerge.functions.times import (offset_label, resolve_zone, row_offset, shift_hours,
-                                       to_utc, wall_clock_as_utc, with_local_time)
+                                       to_utc, with_local_time)
 from dialmerge.schemas import CONSTANT_NULL_COLUMNS, STAGING_COLUMNS
 from dialmerge.sources.exports import LEAD_FIELDS, raw_json_of, source_uri
 
@@ -46,9 +46,8 @@ def lead_winner(fields=LEAD_FIELDS):
 def call_fields(recs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Add the parsed time, offset, zone, phone, lead, text fields and verdict."""
     rule = resolve_zone(zone)
-    staged = with_local_time(recs, "call_date")
+    staged = with_local_time(recs, "call_date", wall_col="_local_wall")
     lt = F.col("local_time")
-    local_wall = wall_clock_as_utc(lt)
     off = F.col("row_offset")
     lead_name, lead_raw = lead_winner()
     cols = {
@@ -59,7 +58,6 @@ def call_fields(recs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
         "phone_raw": F.coalesce(F.col("phone_number_dialed"), F.col("phone_number")),
         "lead_source": lead_name,
         "lead_raw": lead_raw,
-        "_local_wall": local_wall,
     }
     staged = staged.withColumns(cols)
     staged = staged.withColumns({
