@@ -8,7 +8,8 @@ from pyspark.sql.window import Window
 
 from dialmerge.functions.text import clean_header_name, edge_trim, has_digit, is_blank
 from dialmerge.functions.times import resolve_zone, to_utc, wall_clock_as_utc
-from dialmerge.operators.normalize import DEFAULT_ZONE, TEXT_FIELDS, call_fields, add_fingerprint, normalized_calls
+from dialmerge.operators.normalize import (DEFAULT_ZONE, TEXT_FIELDS, add_fingerprint, call_fields, keep_bad,
+                                          keep_good, normalized_calls)
 from dialmerge.schemas import CONSTANT_NULL_COLUMNS
 from dialmerge.session import scratch_dir
 from dialmerge.sources.exports import (DEFAULT_PREFIX, LEAD_FIELDS, MAPPED_FIELDS, export_records,
@@ -48,7 +49,7 @@ def apply_default_zone(spark: SparkSession, tables_dir: str, zone: str = DEFAULT
 
 def localize_call_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC call time and lineage labels of every loadable record."""
-    return (_fields(spark, tables_dir).where("good")
+    return (_fields(spark, tables_dir).transform(keep_good)
             .select("file_id", "row_no", "Date", "SourceLocalTime", "SourceTimezone"))
 
 
@@ -74,7 +75,7 @@ def clean_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fingerprint_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dedup key and SHA-256 row hash of every loadable record."""
-    df = add_fingerprint(_fields(spark, tables_dir).where("good"))
+    df = add_fingerprint(_fields(spark, tables_dir).transform(keep_good))
     return df.select("file_id", "row_no", "DedupKey", "RowHash")
 
 
@@ -89,7 +90,7 @@ def list_rejected_rows(spark: SparkSession, tables_dir: str, quarantine: str | N
     The records are appended to the quarantine table (a new table under the
     checkpoint folder unless a path is given) and read back from it.
     """
-    df = _fields(spark, tables_dir, keep_cells=True).where(~F.col("good"))
+    df = _fields(spark, tables_dir, keep_cells=True).transform(keep_bad)
     reason = (F.when(F.col("call_date").isNull(), F.lit("missing"))
               .when(is_blank(F.col("call_date")), F.lit("blank"))
               .otherwise(F.lit("unparseable")))
@@ -108,7 +109,7 @@ def capture_raw_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def project_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business columns of every loadable record; constant columns empty."""
-    df = _fields(spark, tables_dir).where("good")
+    df = _fields(spark, tables_dir).transform(keep_good)
     df = df.withColumns({c: F.lit(None).cast("string") for c in CONSTANT_NULL_COLUMNS})
     return df.select("file_id", "row_no", "FirstName", "LastName", "CallNotes", "Phone", "Email",
                      "LeadID", "SiteName", "ListID", "Disposition", "TalkTime", "TermReason",
@@ -117,7 +118,7 @@ def project_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def add_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source URI, call time text and zone label of every loadable record."""
-    df = _fields(spark, tables_dir, file_columns=("bucket", "object_name")).where("good")
+    df = _fields(spark, tables_dir, file_columns=("bucket", "object_name")).transform(keep_good)
     return df.select("file_id", "row_no",
                      source_uri(F.col("bucket"), F.col("object_name")).alias("SourceFile"),
                      "SourceLocalTime", "SourceTimezone")
@@ -152,7 +153,7 @@ def resolve_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blocked_phone_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good records whose empty dialed cell hides a phone_number that has digits."""
-    df = _fields(spark, tables_dir, prefix=DEFAULT_PREFIX).where("good")
+    df = _fields(spark, tables_dir, prefix=DEFAULT_PREFIX).transform(keep_good)
     df = df.where((F.col("phone_source") == "phone_number_dialed") & F.col("Phone").isNull()
                   & F.col("phone_number").isNotNull() & has_digit(F.col("phone_number")))
     return df.select("file_id", "row_no", F.col("phone_number_dialed").alias("dialed_raw"),
@@ -161,7 +162,7 @@ def blocked_phone_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blank_lead_wins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good records whose whitespace-only lead candidate hides a later real one."""
-    df = _fields(spark, tables_dir, prefix=DEFAULT_PREFIX).where("good")
+    df = _fields(spark, tables_dir, prefix=DEFAULT_PREFIX).transform(keep_good)
     lost = F.lit(None).cast("string")
     for f in reversed(LEAD_FIELDS):
         v = edge_trim(F.col(f))

@@ -72,6 +72,33 @@ def call_fields(recs: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     return staged.drop("_local_wall")
 
 
+def _by_verdict(df: DataFrame, good: bool) -> DataFrame:
+    """Rows whose verdict equals good, filtered above the normalising projection.
+
+    The verdict is the parsed call date, and the date's position comes from
+    the file's header, so a plain filter on it references both sides of the
+    join that attaches the header.  Catalyst would then move it into that
+    join's condition with the whole date parse inlined, run the parse a
+    second time there without common-subexpression elimination, and push
+    the stage past the 64 KB method limit of whole-stage codegen.  Filtering
+    on a generated copy of the flag keeps the filter where it is, so the
+    parse runs once per record.
+    """
+    flagged = df.withColumn("_verdict", F.explode(F.array(F.col("good"))))
+    keep = F.col("_verdict") if good else ~F.col("_verdict")
+    return flagged.where(keep).drop("_verdict")
+
+
+def keep_good(df: DataFrame) -> DataFrame:
+    """Records whose call date reads (use with ``DataFrame.transform``)."""
+    return _by_verdict(df, True)
+
+
+def keep_bad(df: DataFrame) -> DataFrame:
+    """Records whose call date is missing, blank or unreadable."""
+    return _by_verdict(df, False)
+
+
 def add_fingerprint(df: DataFrame) -> DataFrame:
     """Add DedupKey and RowHash from Phone, LeadID, ListID, Disposition and Date."""
     df = df.withColumn("_date_secs", F.unix_seconds(F.col("Date")))
@@ -89,7 +116,7 @@ def normalized_calls(recs: DataFrame, zone: str = DEFAULT_ZONE,
     keep_cells=True)``.  Output: file_id, row_no and the staging columns;
     IngestedAt is the given column or NULL.
     """
-    return judged_calls(recs, zone, ingested_at).where(F.col("good")).drop("good")
+    return keep_good(judged_calls(recs, zone, ingested_at)).drop("good")
 
 
 def judged_calls(recs: DataFrame, zone: str = DEFAULT_ZONE, ingested_at=None) -> DataFrame:

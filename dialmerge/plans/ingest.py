@@ -29,7 +29,7 @@ from pyspark.sql.window import Window
 
 from dialmerge.operators import files as fops
 from dialmerge.operators.matching import DEFAULT_TOL, merge_staging
-from dialmerge.operators.normalize import DEFAULT_ZONE, judged_calls
+from dialmerge.operators.normalize import DEFAULT_ZONE, judged_calls, keep_good
 from dialmerge.operators.ordered import insert_in_batch_order
 from dialmerge.schemas import (CLEAN_COLUMNS, CLEAN_SCHEMA, LEDGER_SCHEMA,
                                STAGING_COLUMNS, STAGING_SCHEMA)
@@ -102,7 +102,7 @@ def plan_load(spark: SparkSession, pending: DataFrame, staging: DataFrame, histo
     recs = export_records(files, rows, file_columns=("bucket", "object_name", "seq"), keep_cells=True)
     judged = save(judged_calls(recs, zone, ingested_at).join(
         pending.select("file_id", "seq"), "file_id"), "load-records")
-    staged = judged.where(F.col("good")).drop("good")
+    staged = keep_good(judged).drop("good")
     counts = fops.count_by_file(pending, judged.select("file_id", "good")).join(
         pending.select("file_id", "seq", source_uri(F.col("bucket"), F.col("object_name")).alias("SourceFile")),
         "file_id")

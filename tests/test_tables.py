@@ -6,6 +6,8 @@ import re
 from pyspark.sql import functions as F
 
 from dialmerge.jobs import files, records
+from dialmerge.operators.normalize import judged_calls, keep_bad, keep_good
+from dialmerge.sources.exports import export_records
 
 
 def test_counts_add_up(spark, data_dir):
@@ -33,3 +35,22 @@ def test_normalised_calls_are_consistent(spark, data_dir):
         assert c.SourceFile.startswith("gs://") and c.SiteName is None
         for v in (c.FirstName, c.LastName, c.LeadID, c.Disposition):
             assert v is None or (v == v.strip() and v != "")
+
+
+def _same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_verdict_filter_parses_once(spark, data_dir, capsys):
+    for d in (f"{data_dir}/sf0.001", f"{data_dir}/odd"):
+        listing = spark.read.parquet(f"{d}/export_files.parquet")
+        rows = spark.read.parquet(f"{d}/export_rows.parquet")
+        recs = export_records(listing, rows, ("bucket", "object_name"), keep_cells=True)
+        judged = judged_calls(recs)
+        kept = keep_good(judged)
+        assert _same_rows(kept, judged.where(F.col("good")))
+        assert _same_rows(keep_bad(judged), judged.where(~F.col("good")))
+        kept.explain("formatted")
+        plan = capsys.readouterr().out
+        join_lines = [ln for ln in plan.splitlines() if "Join condition" in ln]
+        assert join_lines and all("rlike" not in ln.lower() for ln in join_lines)
