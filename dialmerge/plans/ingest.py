@@ -21,6 +21,8 @@ a failure inserts nothing twice.
 
 from __future__ import annotations
 
+import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,6 +135,50 @@ def audit_rows(counts: DataFrame) -> DataFrame:
         F.format_string("Processed good=%d, bad=%d", F.col("good"), F.col("bad")).alias("Notes"))
 
 
+def _fs_path(path: str):
+    """The pyarrow filesystem and path of a file URI or absolute path."""
+    import pyarrow.fs as pafs
+    return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
+
+
+def _present(batches):
+    """Per archive target: whether it exists before the copies start."""
+    import pyarrow as pa
+    import pyarrow.fs as pafs
+    for b in batches:
+        found = []
+        for dst in b.column("dst").to_pylist():
+            fs, p = _fs_path(dst)
+            found.append(fs.get_file_info(p).type != pafs.FileType.NotFound)
+        yield pa.RecordBatch.from_arrays([b.column("file_id"), pa.array(found, pa.bool_())],
+                                         ["file_id", "present"])
+
+
+def _copy(batches):
+    """Copy each src to dst inside the task.
+
+    The bytes land under a temporary name unique to the attempt and are then
+    renamed into place, so a failed or retried task never leaves a partial
+    archive file, and a target already in place is left alone.
+    """
+    import pyarrow as pa
+    import pyarrow.fs as pafs
+    for b in batches:
+        for src, dst in zip(b.column("src").to_pylist(), b.column("dst").to_pylist()):
+            sfs, sp = _fs_path(src)
+            dfs, dp = _fs_path(dst)
+            if dfs.get_file_info(dp).type != pafs.FileType.NotFound:
+                continue
+            parent, name = dp.rsplit("/", 1)
+            dfs.create_dir(parent, recursive=True)
+            tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.part"
+            with sfs.open_input_stream(sp) as fin, dfs.open_output_stream(tmp) as fout:
+                while chunk := fin.read(1 << 22):
+                    fout.write(chunk)
+            dfs.move(tmp, dp)
+        yield pa.RecordBatch.from_arrays([b.column("file_id")], ["file_id"])
+
+
 def archive_files(spark: SparkSession, pending: DataFrame, archive: str) -> DataFrame:
     """Copy processed files to archive/<basename>; return the plan with a copied flag.
 
@@ -140,25 +186,22 @@ def archive_files(spark: SparkSession, pending: DataFrame, archive: str) -> Data
     later upload replaces the earlier copy.  Nothing is deleted or replaced:
     the originals stay (the ledger, not deletion, marks them done) and an
     archive name already present is left as it is and reported as not copied.
-    Copies go through Hadoop's FileSystem, one call per file from the driver;
-    the listing is small next to the records.
+    The copies run in executor tasks, spread over the cluster's cores, so no
+    file's bytes pass through the driver.  Which targets already exist is
+    recorded before any copy starts, so a retried copy task cannot change
+    the report.  Paths are URIs or absolute paths that pyarrow's filesystems
+    open (local, HDFS, S3, GCS).
     """
     plan = fops.archive_plan(pending).join(pending.select("file_id", "path"), "file_id")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    copied = []
-    for r in plan.where(~F.col("overwritten")).collect():
-        src = Path(r["path"])
-        dst = Path(f"{archive.rstrip('/')}/{r['archive_name'].split('/', 1)[1]}")
-        dst_fs = dst.getFileSystem(conf)
-        if not dst_fs.exists(dst):
-            jvm.org.apache.hadoop.fs.FileUtil.copy(src.getFileSystem(conf), src, dst_fs, dst,
-                                                   False, False, conf)
-            copied.append(r["file_id"])
-    flag = F.col("file_id").isin(copied) if copied else F.lit(False)
-    return plan.select("file_id", "object_name", "archive_name", "seq", "overwritten",
-                       flag.alias("copied"))
+    dst = F.concat(F.lit(archive.rstrip("/") + "/"), F.regexp_extract(F.col("archive_name"), r"^[^/]*/(.*)$", 1))
+    todo = plan.where(~F.col("overwritten")).select("file_id", F.col("path").alias("src"), dst.alias("dst"))
+    todo = todo.repartition(spark.sparkContext.defaultParallelism, "file_id")
+    present = save(todo.mapInArrow(_present, "file_id long, present boolean"), "archive-present")
+    todo.join(present.where(~F.col("present")), "file_id", "left_semi").mapInArrow(
+        _copy, "file_id long").write.format("noop").mode("overwrite").save()
+    out = plan.join(present, "file_id", "left")
+    return out.select("file_id", "object_name", "archive_name", "seq", "overwritten",
+                      F.coalesce(~F.col("present"), F.lit(False)).alias("copied"))
 
 
 def archive_and_record(spark: SparkSession, listing: DataFrame, tables: LoadTables,

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from dialmerge.plans.ingest import archive_files
 from dialmerge.schemas import NDJSON_COLUMNS, STAGING_SCHEMA
 from dialmerge.sources.ndjson import load_staging, write_ndjson
 
@@ -45,3 +46,30 @@ def test_ndjson_objects_round_trip(spark, tmp_path):
     again = load_staging(spark, ["file:" + str(extra)], staging)
     assert again.count() == 6
     assert os.path.exists(tmp_path / "bucket/tmp/normalized/call-exports/b/y.txt.ndjson")
+
+
+def test_archive_copies_in_tasks(spark, tmp_path):
+    src = tmp_path / "uploads"
+    (src / "a").mkdir(parents=True)
+    (src / "b").mkdir()
+    # made-up export bodies; x.csv is uploaded twice under different folders
+    bodies = {"a/x.csv": b"h1,h2\r\n1,2\r\n", "b/x.csv": b"h1\n\xef\xbb\xbfnew\n", "a/y.csv": b"",
+              "a/z.csv": b"z", "b/w.csv": bytes(range(256)) * 20_000}
+    for name, body in bodies.items():
+        (src / name).write_bytes(body)
+    archive = tmp_path / "archive"
+    archive.mkdir()
+    (archive / "z.csv").write_bytes(b"kept")
+    pending = spark.createDataFrame(
+        [(i + 1, f"call-exports/{name}", f"file:{src / name}", i + 1) for i, name in enumerate(bodies)],
+        "file_id long, object_name string, path string, seq long")
+    plan = {r.file_id: r for r in archive_files(spark, pending, f"file:{archive}").collect()}
+    assert {k: (r.overwritten, r.copied) for k, r in plan.items()} == {
+        1: (True, False), 2: (False, True), 3: (False, True), 4: (False, False), 5: (False, True)}
+    assert (archive / "x.csv").read_bytes() == bodies["b/x.csv"]
+    assert (archive / "y.csv").read_bytes() == b""
+    assert (archive / "z.csv").read_bytes() == b"kept"
+    assert (archive / "w.csv").read_bytes() == bodies["b/w.csv"]
+    assert sorted(p.name for p in archive.iterdir()) == ["w.csv", "x.csv", "y.csv", "z.csv"]
+    again = archive_files(spark, pending, str(archive)).collect()
+    assert not any(r.copied for r in again)
