@@ -78,3 +78,22 @@ def test_file_order_against_brute_force(spark):
             k[2] == r[2] and abs((k[1] - r[1]).total_seconds()) <= 60 for k in before)]
     df = spark.createDataFrame(rows, SCHEMA + ", b int")
     assert ids(insert_in_batch_order(df, "b", 60)) == sorted(r[0] for r in kept)
+
+
+def test_file_order_dense_key_against_brute_force(spark):
+    # one hot key with many calls per band, times to the microsecond, a few NULL dates
+    rnd = random.Random(11)
+    rows = []
+    for i in range(400):
+        secs = None if i % 97 == 0 else rnd.randint(0, 200_000_000) / 1_000_000
+        rows.append(call(i, secs, "1" if i % 5 else "2") + (rnd.randint(1, 8),))
+    df = spark.createDataFrame(rows, SCHEMA + ", b int")
+    for tol in (0, 3, 60):
+        reach = (tol + 1) * 1_000_000 - 1
+        kept = []
+        for b in sorted({r[6] for r in rows}):
+            before = list(kept)
+            kept += [r for r in rows if r[6] == b and not (r[1] is not None and any(
+                k[1] is not None and k[2] == r[2] and abs((k[1] - r[1]) // dt.timedelta(microseconds=1)) <= reach
+                for k in before))]
+        assert ids(insert_in_batch_order(df, "b", tol)) == sorted(r[0] for r in kept), tol
