@@ -27,7 +27,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from dialmerge.operators import files as fops
 from dialmerge.operators.matching import DEFAULT_TOL, merge_staging
@@ -36,8 +35,7 @@ from dialmerge.operators.ordered import insert_in_batch_order
 from dialmerge.schemas import (CLEAN_COLUMNS, CLEAN_SCHEMA, LEDGER_SCHEMA,
                                STAGING_COLUMNS, STAGING_SCHEMA)
 from dialmerge.session import scratch_dir
-from dialmerge.sources.exports import (DEFAULT_PREFIX, export_records, scan_exports, source_uri,
-                                       under_prefix)
+from dialmerge.sources.exports import DEFAULT_PREFIX, export_records, scan_exports, source_uri
 
 
 @dataclass(frozen=True)
@@ -71,13 +69,6 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def pending_uploads(listing: DataFrame, ledger: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Uploads under the prefix not in the ledger, with seq, their load order."""
-    done = ledger.select("file_id")
-    todo = listing.where(under_prefix(F.col("object_name"), prefix)).join(done, "file_id", "left_anti")
-    return todo.withColumn("seq", F.row_number().over(Window.orderBy("uploaded_at", "file_id")).cast("long"))
-
-
 @dataclass
 class LoadResult:
     inserted: DataFrame      # calls appended to clean: clean columns, seq, file_id, row_no
@@ -208,7 +199,7 @@ def archive_and_record(spark: SparkSession, listing: DataFrame, tables: LoadTabl
                        prefix: str = DEFAULT_PREFIX, processed_at: Column | None = None) -> DataFrame:
     """Archive the pending uploads of listing and append them to the ledger; return the plan."""
     ledger = read_or_empty(spark, tables.ledger, LEDGER_SCHEMA)
-    pending = save(pending_uploads(listing, ledger, prefix), "archive-pending")
+    pending = save(fops.pending_files(listing, ledger, prefix), "archive-pending")
     plan = save(archive_files(spark, pending, tables.archive), "archive-plan")
     stamp = processed_at if processed_at is not None else F.current_timestamp()
     pending.select("file_id", "object_name", "uploaded_at",
@@ -246,7 +237,7 @@ def plan_pending(spark: SparkSession, listing: DataFrame, history: DataFrame, ta
                  strict: bool = False, ingested_at: Column | None = None) -> LoadResult:
     """Plan the load of listing's uploads that are under the prefix and not in the ledger."""
     ledger = read_or_empty(spark, tables.ledger, LEDGER_SCHEMA)
-    pending = pending_uploads(listing, ledger, prefix)
+    pending = fops.pending_files(listing, ledger, prefix)
     staging = read_or_empty(spark, tables.staging, STAGING_SCHEMA, merge_schema=True)
     clean = read_or_empty(spark, tables.clean, CLEAN_SCHEMA)
     return plan_load(spark, pending, staging, history, clean, zone, tol, strict, ingested_at)
