@@ -18,16 +18,33 @@ def filter_input_prefix(files: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataF
         source_uri(F.col("bucket"), F.col("object_name")).alias("source_file"))
 
 
-def pending_files(files: DataFrame, ledger: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Uploads under the prefix not yet in the ledger, with their processing order seq.
-
-    The rank is a global ordering; the listing holds one row per upload, far
-    smaller than the records, so the single ordered partition stays small.
+def ordered_number(df: DataFrame, order: list[str], name: str) -> DataFrame:
+    """df with name, the 1-based position of each row in the total order of order.
+
+    A window ordered over the whole frame would run in one task. Instead the
+    sort range-partitions the rows over all tasks; monotonically_increasing_id
+    then tags each row with its partition (the high bits) and its place inside
+    it (the low 33 bits). A partition's offset is the running count of the
+    partitions before it: a table of one row per sort partition, so its
+    broadcast is bounded by the partition count, not by the data. Callers
+    persist the result before reusing it, so the tags are taken once.
     """
+    tagged = (df.sort(*order).withColumn("_id", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright(F.col("_id"), 33))
+              .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")))
+    return (tagged.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_off") + F.col("_pos") + 1)
+            .drop("_id", "_part", "_pos", "_off"))
+
+
+def pending_files(files: DataFrame, ledger: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Uploads under the prefix not yet in the ledger, with their processing order seq."""
     done = ledger.select("file_id")
     todo = files.where(under_prefix(F.col("object_name"), prefix)).join(done, "file_id", "left_anti")
-    seq = F.row_number().over(Window.orderBy("uploaded_at", "file_id")).cast("long")
-    return todo.withColumn("seq", seq)
+    return ordered_number(todo, ["uploaded_at", "file_id"], "seq")
 
 
 def archive_plan(pending: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ import hashlib
 import re
 
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from dialmerge.jobs import files, records
+from dialmerge.operators.files import ordered_number
 from dialmerge.operators.normalize import judged_calls, keep_bad, keep_good
 from dialmerge.sources.exports import export_records
 
@@ -54,3 +56,14 @@ def test_verdict_filter_parses_once(spark, data_dir, capsys):
         plan = capsys.readouterr().out
         join_lines = [ln for ln in plan.splitlines() if "Join condition" in ln]
         assert join_lines and all("rlike" not in ln.lower() for ln in join_lines)
+
+
+def test_ordered_number_equals_one_task_rank(spark):
+    # made-up rows: one time holds a third of them and some times are null
+    rows = [(i, None if i % 97 == 0 else (7 if i % 3 == 0 else (i * 7919) % 500)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "file_id long, uploaded_at long").repartition(13)
+    got = ordered_number(df, ["uploaded_at", "file_id"], "seq")
+    exp = df.withColumn("seq", F.row_number().over(Window.orderBy("uploaded_at", "file_id")).cast("long"))
+    assert got.count() == 6000
+    assert got.exceptAll(exp).count() == 0 and exp.exceptAll(got).count() == 0
+    assert ordered_number(df.limit(0), ["uploaded_at", "file_id"], "seq").count() == 0
