@@ -5,15 +5,17 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 from tokenizers import Tokenizer
 
-_WORDS = 1 << 19       # distinct words a worker remembers before it starts afresh
+_WORDS = 1 << 19       # distinct words a worker remembers before it drops those seen once
 _SLICE = 1 << 18       # characters encoded in one call
 # A run of white space and the word after it.  Byte-level patterns never join a word to the white space behind it.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 
 
 def load_spec(path: str) -> str:
@@ -26,6 +28,23 @@ def encoder(spec: str) -> "Encoder":
     return Encoder(spec)
 
 
+class _Codes(dict):
+    """Numbers words in the order they are first asked for."""
+
+    def __missing__(self, word) -> int:
+        self[word] = code = len(self)
+        return code
+
+
+def _words(text: str) -> list:
+    """A text's words: a string stands for itself after one space, a tuple for just its content."""
+    if not _LOOSE_SPACE.search(text):
+        words = text.split(" ")
+        words[0] = (words[0],)
+        return words
+    return [(p,) for p in _PIECE.findall(text)]
+
+
 class Encoder:
     """Encodes lists of texts; strings of special tokens inside a text are ordinary text."""
 
@@ -45,33 +64,45 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.codes: dict[str, int] = {}
+        self.codes = _Codes()
         self.ids = np.empty(0, self.dtype)
-        self.starts = np.zeros(1, np.int64)  # of each word's ids, and their end
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words; many at a time where joining them doesn't change their ids."""
-        joins = [w for w in words if w[0].isspace() and not w[-1].isspace()]
-        alone = [w for w in words if not (w[0].isspace() and not w[-1].isspace())]
-        found, counts = [], []
-        for e in self.tokenizer.encode_batch_fast(alone, add_special_tokens=False):
-            found.append(np.array(e.ids, self.dtype))
-            counts.append(np.array([len(e.ids)]))
-        at = 0
+        self.begin, self.size, self.uses = (np.empty(0, np.int64) for _ in range(3))  # of each word's ids
+
+    def _drop_rare(self) -> None:
+        """Keep the words seen more than once, or none if these are too many."""
+        keep = np.flatnonzero(self.uses > 1)
+        if len(keep) > _WORDS // 2:
+            return self._forget()
+        words, size = list(self.codes), self.size[keep]
+        ends = np.cumsum(size)
+        self.ids = self.ids[np.arange(size.sum()) + np.repeat(self.begin[keep] - ends + size, size)]
+        self.codes = _Codes((words[k], i) for i, k in enumerate(keep))
+        self.begin, self.size, self.uses = ends - size, size, np.zeros(len(keep), np.int64)
+
+    def _learn(self, words: list) -> None:
+        """Encode new words; those after a space are joined into long texts, which leaves their ids the same."""
+        spaced = np.array([type(w) is str for w in words], bool)
+        joins, alone = [w for w in words if type(w) is str], [w[0] for w in words if type(w) is tuple]
+        found = [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
+        size = np.zeros(len(words), np.int64)
+        size[~spaced] = [len(f) for f in found]
+        lengths = np.fromiter((len(w.encode("utf-8", "replace")) + 1 for w in joins), np.int64, len(joins))
+        ends, counts, at = np.cumsum(lengths), [np.empty(0, np.int64)], 0
         while at < len(joins):
-            end, size = at, 0
-            while end < len(joins) and (size == 0 or size + len(joins[end]) <= _SLICE):
-                size, end = size + len(joins[end]), end + 1
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(joins[at:end])], add_special_tokens=False)[0].ids)
-            ends = np.cumsum([len(w.encode("utf-8", "replace")) for w in joins[at:end]])
-            cuts = np.searchsorted(np.cumsum(self.width[ids]), ends) + 1
+            before = ends[at] - lengths[at]
+            end = max(at + 1, int(np.searchsorted(ends, before + _SLICE)))
+            text = " " + " ".join(joins[at:end])
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
             found.append(ids.astype(self.dtype))
-            counts.append(np.diff(cuts, prepend=0))
+            counts.append(np.diff(np.searchsorted(np.cumsum(self.width[ids]), ends[at:end] - before) + 1, prepend=0))
             at = end
-        for w in alone + joins:
-            self.codes[w] = len(self.codes)
+        size[spaced] = np.concatenate(counts)
+        order = np.concatenate([np.flatnonzero(~spaced), np.flatnonzero(spaced)])
+        begin = np.empty(len(words), np.int64)
+        begin[order] = len(self.ids) + np.cumsum(size[order]) - size[order]
         self.ids = np.concatenate([self.ids, *found])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(counts))])
+        self.begin, self.size = np.concatenate([self.begin, begin]), np.concatenate([self.size, size])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in one array, and how many belong to each text."""
@@ -80,14 +111,15 @@ class Encoder:
                      self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             return np.concatenate([np.empty(0, self.dtype), *found]), np.array([len(f) for f in found], np.int64)
         if len(self.codes) > _WORDS:
-            self._forget()
-        pieces = [_PIECE.findall(t) for t in texts]
-        new = {p for ps in pieces for p in ps if p not in self.codes}
-        if new:
-            self._learn(list(new))
-        codes = np.fromiter((self.codes[p] for ps in pieces for p in ps), np.int64)
-        begin, size = self.starts[codes], np.diff(self.starts)[codes]
+            self._drop_rare()
+        known = len(self.codes)
+        words = [_words(t) for t in texts]
+        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64)
+        if len(self.codes) > known:
+            self._learn(list(islice(self.codes, known, None)))
+        self.uses += np.bincount(codes, minlength=len(self.uses))
+        begin, size = self.begin[codes], self.size[codes]
         after = np.cumsum(size)
-        ids = self.ids[np.arange(after[-1] if len(after) else 0) + np.repeat(begin - after + size, size)]
-        ends = np.cumsum([len(ps) for ps in pieces])
+        ids = self.ids[np.arange(size.sum()) + np.repeat(begin - after + size, size)]
+        ends = np.cumsum([len(w) for w in words])
         return ids, np.diff(np.concatenate([[0], after])[ends], prepend=0)
