@@ -31,7 +31,7 @@ from dialmerge.llm.crc32c import crc32c, masked
 from dialmerge.llm.tokens import encoder, load_spec
 
 HEAD, TAIL = 12, 4
-_CHARACTERS = 4 << 20  # of text encoded at a time
+_CHARACTERS = 1 << 20  # of text encoded at a time
 
 
 def _frame(ids: np.ndarray, counts: np.ndarray) -> tuple[bytes, np.ndarray]:
