@@ -48,7 +48,7 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
 
     With one label only, or no rows, the result predicts that label's smoothed share.
     """
-    x = np.asarray(x, float).reshape(len(y), -1)
+    x = np.asarray(x, float)
     mean = x.mean(0) if len(y) else np.zeros(x.shape[1])
     scale = np.maximum(x.std(0), 1e-9) if len(y) else np.ones(x.shape[1])
     z = np.hstack([np.clip((x - mean) / scale, -8, 8), np.ones((len(y), 1))])
