@@ -14,8 +14,9 @@ years 00-68 mean 20xx and 69-99 mean 19xx.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from zoneinfo import ZoneInfo
+from zoneinfo import available_timezones
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,22 +118,13 @@ def resolve_zone(zone: str | None) -> ZoneRule:
     starting with upper-case 'UTC' and holding a sign ('UTC+5:30', 'UTC-07:00')
     means UTC, as does lower-case 'utc-7' or an unknown zone name.
     """
-    label = zone if zone is not None else ""
-    s = label.strip()
-    if s.upper().startswith("UTC") and ("+" in s or "-" in s):
-        rest = s.replace("UTC", "").strip()
-        sign = rest[:1] if rest[:1] in "+-" else ""
-        digits = rest[len(sign):]
-        if digits.isdigit() and digits.isascii():
-            hours = int(rest)
-            if -23 <= hours <= 23:
-                return ZoneRule(label, "fixed", hours=hours)
-        return ZoneRule(label, "utc")
-    try:
-        ZoneInfo(s)
-    except Exception:
-        return ZoneRule(label, "utc")
-    return ZoneRule(label, "named", name=s)
+    label = zone or ""
+    text = label.strip()
+    if re.match("UTC.*[+-]", text):
+        offset = re.fullmatch("UTC *([+-][0-9]{1,2})", text)
+        fixed = offset and abs(int(offset[1])) <= 23
+        return ZoneRule(label, "fixed", hours=int(offset[1])) if fixed else ZoneRule(label, "utc")
+    return ZoneRule(label, "named", name=text) if text in available_timezones() else ZoneRule(label, "utc")
 
 
 def to_utc(local_utc_wall: Column, rule: ZoneRule) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from dialmerge.functions.keys import fold_key
 from dialmerge.operators.matching import DEFAULT_TOL, _band
 from dialmerge.schemas import MATCH_KEYS
-from dialmerge.session import scratch_dir
+from dialmerge.session import save
 
 K_COLS = ["k_phone", "k_lead", "k_list", "k_disposition"]
 BUCKET_SECONDS = 3600
@@ -91,26 +91,19 @@ def keep_spaced_calls(calls: DataFrame, tol: int = DEFAULT_TOL, tile_seconds: in
     join on node ids or a windowed pass over (identity, tile), so no
     identity or chain is gathered into one task.
     """
-    spark = calls.sparkSession
     w_gap = _band(tol)
     tile = max(2 * w_gap, tile_seconds * 1_000_000)
     dated = with_chain(with_identity(calls).where(F.col("Date").isNotNull()), tol)
     one = dated.withColumn("_pick", F.row_number().over(
         Window.partitionBy(*K_COLS, "_us").orderBy("RowHash", "SourceFile"))).where("_pick = 1").drop("_pick")
-    nodes = _save(one.withColumn("_id", F.monotonically_increasing_id()), spark, "spaced-nodes")
-    links = _save(_next_spaced(nodes.select("_id", *K_COLS, "_us"), w_gap, tile), spark, "spaced-links")
-    marked = _save(nodes.where(F.col("_us") == F.col("_chain")).select("_id"), spark, "spaced-marked")
+    nodes = save(one.withColumn("_id", F.monotonically_increasing_id()), "spaced-nodes")
+    links = save(_next_spaced(nodes.select("_id", *K_COLS, "_us"), w_gap, tile), "spaced-links")
+    marked = save(nodes.where(F.col("_us") == F.col("_chain")).select("_id"), "spaced-marked")
     while links.where(F.col("_nxt").isNotNull()).limit(1).count() > 0:
         reached = marked.join(links, "_id").where(F.col("_nxt").isNotNull()).select(F.col("_nxt").alias("_id"))
-        marked = _save(marked.unionByName(reached).distinct(), spark, "spaced-marked")
+        marked = save(marked.unionByName(reached).distinct(), "spaced-marked")
         hop = links.alias("a").join(links.alias("b"), F.col("a._nxt") == F.col("b._id"), "left")
-        links = _save(hop.select(F.col("a._id").alias("_id"), F.col("b._nxt").alias("_nxt")), spark, "spaced-links")
+        links = save(hop.select(F.col("a._id").alias("_id"), F.col("b._nxt").alias("_nxt")), "spaced-links")
     out = nodes.join(marked, "_id", "left_semi").drop("_id", "_us", "_chain")
     undated = with_identity(calls).where(F.col("Date").isNull())
     return out.unionByName(undated)
-
-
-def _save(df: DataFrame, spark, purpose: str) -> DataFrame:
-    path = scratch_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)

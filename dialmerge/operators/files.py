@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from dialmerge.session import save
 from dialmerge.sources.exports import DEFAULT_PREFIX, source_uri, under_prefix
 
 ARCHIVE_FOLDER = "processed/"
@@ -24,12 +25,14 @@ def ordered_number(df: DataFrame, order: list[str], name: str) -> DataFrame:
     A window ordered over the whole frame would run in one task. Instead the
     sort range-partitions the rows over all tasks; monotonically_increasing_id
     then tags each row with its partition (the high bits) and its place inside
-    it (the low 33 bits). A partition's offset is the running count of the
-    partitions before it: a table of one row per sort partition, so its
-    broadcast is bounded by the partition count, not by the data. Callers
-    persist the result before reusing it, so the tags are taken once.
+    it (the low 33 bits). The tagged rows are saved, since a sort that runs
+    again may cut its partitions elsewhere. A partition's offset is the
+    running count of the partitions before it: a table of one row per sort
+    partition, so its broadcast is bounded by the partition count, not by the
+    data.
     """
-    tagged = (df.sort(*order).withColumn("_id", F.monotonically_increasing_id())
+    tagged = save(df.sort(*order).withColumn("_id", F.monotonically_increasing_id()), "numbered")
+    tagged = (tagged
               .withColumn("_part", F.shiftright(F.col("_id"), 33))
               .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

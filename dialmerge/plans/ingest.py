@@ -34,7 +34,7 @@ from dialmerge.operators.normalize import DEFAULT_ZONE, judged_calls, keep_good
 from dialmerge.operators.ordered import insert_in_batch_order
 from dialmerge.schemas import (CLEAN_COLUMNS, CLEAN_SCHEMA, LEDGER_SCHEMA,
                                STAGING_COLUMNS, STAGING_SCHEMA)
-from dialmerge.session import scratch_dir
+from dialmerge.session import save
 from dialmerge.sources.exports import DEFAULT_PREFIX, export_records, scan_exports, source_uri
 
 
@@ -61,14 +61,6 @@ def read_or_empty(spark: SparkSession, path: str, schema, merge_schema: bool = F
     return spark.createDataFrame([], schema)
 
 
-def save(df: DataFrame, purpose: str) -> DataFrame:
-    """Write df under the checkpoint folder and read it back (cuts lineage, fixes values)."""
-    spark = df.sparkSession
-    path = scratch_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 @dataclass
 class LoadResult:
     inserted: DataFrame      # calls appended to clean: clean columns, seq, file_id, row_no
@@ -90,7 +82,10 @@ def plan_load(spark: SparkSession, pending: DataFrame, staging: DataFrame, histo
     False all files are reconciled as one batch (no file blocks another).
     """
     pending = save(pending, "load-pending")
-    head, rows = scan_exports(spark, pending.select("file_id", "path"))
+    head, rows = (save(part, "load-scan") for part in scan_exports(spark, pending.select("file_id", "path")))
+    unread = pending.join(head, "file_id", "left_anti").mapInArrow(_with_content, "path string").first()
+    if unread:
+        raise ValueError(f"{unread['path']} has content but no record could be read from it")
     files = head.join(pending.select("file_id", "bucket", "object_name", "seq"), "file_id")
     recs = export_records(files, rows, file_columns=("bucket", "object_name", "seq"), keep_cells=True)
     judged = save(judged_calls(recs, zone, ingested_at).join(
@@ -132,6 +127,15 @@ def _fs_path(path: str):
     return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
 
 
+def _with_content(batches):
+    """The paths of files that are not empty."""
+    import pyarrow as pa
+    for b in batches:
+        found = [(path, *_fs_path(path)) for path in b.column("path").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([path for path, fs, p in found if fs.get_file_info(p).size], pa.string())], ["path"])
+
+
 def _present(batches):
     """Per archive target: whether it exists before the copies start."""
     import pyarrow as pa
@@ -208,7 +212,7 @@ def archive_and_record(spark: SparkSession, listing: DataFrame, tables: LoadTabl
 
 
 def commit_load(spark: SparkSession, result: LoadResult, tables: LoadTables,
-                steps=("clean", "staging", "audit", "ledger", "archive"),
+                steps=("clean", "staging", "audit", "archive", "ledger"),
                 processed_at: Column | None = None) -> None:
     """Write a planned load to the tables, in the given steps.
 

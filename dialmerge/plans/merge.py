@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dialmerge.operators.matching import DEFAULT_TOL, merge_new_calls, merge_staging
 from dialmerge.operators.ordered import insert_in_batch_order
-from dialmerge.plans.ingest import save
+from dialmerge.session import save
 from dialmerge.schemas import CLEAN_COLUMNS, STAGING_COLUMNS
 
 

@@ -8,6 +8,8 @@ missing when no header has that name or the record is too short.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,6 +27,7 @@ MAPPED_FIELDS = [
 LEAD_FIELDS = ["lead_id", "vendor_lead_code", "leadid"]
 
 DEFAULT_PREFIX = "call-exports/"
+_GLOB = re.compile(r"[\\*?\[\]{}]")  # characters that a reader takes for patterns
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -138,21 +141,73 @@ def raw_json(cells: Column, header: Column) -> Column:
     return raw_json_of(cells, raw_keys(header))
 
 
-# One CSV field after a separator: a quoted field (quotes doubled inside) or
-# unquoted text up to the next comma; blanks and tabs after the comma are skipped.
-# Possessive quantifiers keep the regex engine from recursing per character.
-_CSV_FIELD = r'(?s),[ \t]*+("(?:[^"]++|"")*+"|[^,]*+)'
+# CSV text as dialers write it.  Spaces before a cell are skipped.  A cell that then
+# begins with a quote runs to the closing quote (two quotes mean one) and takes the
+# text after it as it is; in any other cell quotes are plain text.  Possessive
+# quantifiers keep the regex engine from recursing.
+_QUOTED = r'"(?:[^"]++|"")*+'
+_CELL = rf' *+(?:{_QUOTED}"[^,]*+|(?!")[^,]*+)'
+_OPEN_END = rf'(?:{_CELL},)*+ *+{_QUOTED}\z'          # from a cell's start to the line's end inside quotes
+_STILL_OPEN = rf'(?:[^"]++|"")*+(?:\z|"[^,]*+,{_OPEN_END})'  # the same from inside quotes
 
 
 def split_csv_record(raw: Column) -> Column:
-    """Cells of one raw CSV record (as the reader saw it), unquoted."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(_CSV_FIELD), 1)
+    """Cells of one raw CSV record, unquoted."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), raw), F.lit(rf', *+({_QUOTED}(?:"[^,]*+)?|[^,]*+)'), 1)
+
+    def unquote(cell):
+        inner = F.regexp_extract(cell, f"^{_QUOTED}", 0)
+        rest = F.substr(cell, F.length(inner) + 2)
+        return F.when(cell.startswith('"'), F.concat(
+            F.replace(F.substr(inner, F.lit(2)), F.lit('""'), F.lit('"')), rest)).otherwise(cell)
+    return F.transform(cells, unquote)
+
+
+def csv_records(lines: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Put the lines of CSV texts together to records: key, record (from 1), cells.
+
+    lines: key, the columns of order and line, a text cut at LF only.  A line
+    break inside quotes belongs to its cell; the CR of a CRLF that ends a
+    record does not.  An empty record has no cells.
+
+    Whether a line ends inside quotes depends on whether it begins there.  So
+    every line says what it does to either state - set it, keep it or turn it
+    over - and running sums over the lines chain these effects.
+    """
+    w = Window.partitionBy(key).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    # 0 and 3 end the line outside and inside quotes, 1 keeps the state and 2 turns it over
+    effect = 2 * F.col("line").rlike(f"^{_OPEN_END}").cast("int") + F.col("line").rlike(f"^{_STILL_OPEN}").cast("int")
+    lines = lines.withColumn("_effect", effect)
+    place = F.row_number().over(w)
+    lines = lines.select("*", place.alias("_n"), F.count_if(F.col("_effect") == 2).over(upto).alias("_turns"))
+    fixed = F.when(F.col("_effect").isin(0, 3), F.struct("_n", "_turns", (F.col("_effect") % 2).alias("state")))
+    lines = lines.select("*", F.max(fixed).over(upto).alias("_fixed"))  # the last line that sets the state
+    state = F.col("_turns") + F.coalesce(F.col("_fixed.state") - F.col("_fixed._turns"), F.lit(0))
+    lines = lines.select(key, "line", "_n", (state % 2).alias("_state"))
+    by_place = Window.partitionBy(key).orderBy("_n")
+    start = 1 - F.lag("_state", 1, 0).over(by_place)
+    lines = lines.select("*", start.alias("_start"))
+    lines = lines.select("*", F.sum("_start").over(by_place.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("record"))
+    line = F.when(F.col("_state") == 0, F.regexp_replace("line", "\r$", "")).otherwise(F.col("line"))
+    records = lines.groupBy(key, "record").agg(F.array_sort(F.collect_list(F.struct("_n", line.alias("line")))).alias("_parts"))
+    text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
+    text = F.when(F.col("record") == 1, F.regexp_replace(text, "^" + BOM, "")).otherwise(text)
+    return records.select(key, "record", text.alias("_text")).select(
+        key, "record", F.when(F.col("_text") == "", F.array().cast("array<string>")).otherwise(
+            split_csv_record(F.col("_text"))).alias("cells"))
+
 
-    def unquote(f):
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        inner = F.substr(f, F.lit(2), F.length(f) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
-    return F.transform(fields, unquote)
+def read_upload_texts(uploads: DataFrame) -> DataFrame:
+    """Records of CSV texts held in a column: upload_id, record_no, cells.
+
+    The first line's record is the header, number 0, even if empty.  Later
+    empty lines are no records.  An empty text has none at all.
+    """
+    lines = uploads.where("content != ''").select("upload_id", F.posexplode(F.split("content", "\n")).alias("_at", "line"))
+    records = csv_records(lines, "upload_id", ["_at"]).where((F.col("record") == 1) | (F.size("cells") > 0))
+    number = F.row_number().over(Window.partitionBy("upload_id").orderBy("record")) - 1
+    return records.select("upload_id", number.alias("record_no"), "cells")
 
 
 def same_path(path: Column) -> Column:
@@ -160,6 +215,11 @@ def same_path(path: Column) -> Column:
     return F.regexp_replace(path, "^file:/+", "file:/")
 
 
+def decoded(uri: Column) -> Column:
+    """A file URI with its percent-encoded characters as they are in the file's name."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def scan_exports(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Read CSV exports, each under its own header.
 
@@ -169,10 +229,8 @@ def scan_exports(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, Da
     number after the header, empty records counted) and cells, for every
     record after the header; an empty record has no cells.
 
-    Lines are read with their file offset; a line starts a record when the
-    quotes before it in the file are balanced, so quoted newlines stay inside
-    their record.  Each record's lines are joined and split into cells with
-    built-in regex functions.  Cell counts may differ by record, so no shared
+    Lines are read in file order and put together to records (see
+    csv_records).  Cell counts may differ by record, so no shared
     schema can swap columns between files.  Record numbering runs per file,
     so one file's lines are ordered within one task, as for any
     non-splittable CSV.
@@ -183,27 +241,14 @@ def scan_exports(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, Da
         rows = files.select("file_id", F.lit(0).alias("row_no"),
                             F.lit(None).cast("array<string>").alias("cells"))
         return files, rows
-    lines = spark.read.option("lineSep", "\n").text(paths)
-    v = F.regexp_replace(F.col("value"), "\r$", "")
-    ln = lines.select(F.col("_metadata.file_path").alias("path"),
-                      F.col("_metadata.file_block_start").alias("_blk"),
-                      F.monotonically_increasing_id().alias("_id"), v.alias("line"))
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    w = Window.partitionBy("path").orderBy("_blk", "_id")
-    before = F.coalesce(F.sum(quotes).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ln = ln.withColumns({"_n": F.row_number().over(w), "_start": (before % 2 == 0).cast("int")})
-    ln = ln.withColumn("_rec", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    recs = ln.groupBy("path", "_rec").agg(
-        F.array_sort(F.collect_list(F.struct("_n", "line"))).alias("_parts"))
-    text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
-    text = F.when(F.col("_rec") == 1, F.regexp_replace(text, "^" + BOM, "")).otherwise(text)
-    recs = recs.select("path", "_rec", text.alias("_text"))
-    cells = F.when(F.col("_text") == "", F.array().cast("array<string>")).otherwise(
-        split_csv_record(F.col("_text")))
+    lines = spark.read.option("lineSep", "\n").text([_GLOB.sub(r"\\\g<0>", p) for p in paths]).select(
+        decoded(F.col("_metadata.file_path")).alias("path"), F.col("_metadata.file_block_start").alias("_blk"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    recs = csv_records(lines, "path", ["_blk", "_id"])
     keyed = listing.select("file_id", same_path(F.col("path")).alias("_path"))
     recs = recs.join(keyed, same_path(F.col("path")) == F.col("_path")).select(
-        "file_id", "_rec", cells.alias("cells"))
-    files = recs.where(F.col("_rec") == 1).select("file_id", F.col("cells").alias("header"))
-    rows = recs.where(F.col("_rec") > 1).select(
-        "file_id", (F.col("_rec") - 1).cast("int").alias("row_no"), "cells")
+        "file_id", "record", "cells")
+    files = recs.where(F.col("record") == 1).select("file_id", F.col("cells").alias("header"))
+    rows = recs.where(F.col("record") > 1).select(
+        "file_id", (F.col("record") - 1).cast("int").alias("row_no"), "cells")
     return files, rows

@@ -43,22 +43,41 @@ def route_upload_events(spark: SparkSession, events_dir: str, schema: StructType
             .trigger(availableNow=True).start(out_dir))
 
 
-def ingest_stream(spark: SparkSession, input_dir: str, uploads: DataFrame, history: DataFrame,
+def arrived(batch: DataFrame, input_dir: str, bucket: str) -> DataFrame:
+    """Upload metadata taken from the files alone: file_id, path, bucket, object_name, uploaded_at.
+
+    input_dir is the bucket's root.  A file changed under its old name is a new upload.
+    """
+    root = same_path(F.lit(input_dir if ":/" in input_dir else f"file:{input_dir}"))
+    name = F.ltrim(F.substr(same_path(F.col("path")), F.length(root) + 1), F.lit("/"))
+    return batch.select(F.xxhash64("path", "modificationTime", "length").alias("file_id"), "path",
+                        F.lit(bucket).alias("bucket"), name.alias("object_name"),
+                        F.col("modificationTime").alias("uploaded_at"))
+
+
+def ingest_stream(spark: SparkSession, input_dir: str, uploads: DataFrame | None, history: DataFrame,
                   tables: LoadTables, checkpoint: str, prefix: str = DEFAULT_PREFIX,
-                  max_files_per_trigger: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                  max_files_per_trigger: int | None = 1, available_now: bool = True,
+                  bucket: str = "local") -> StreamingQuery:
     """Start the loading stream over input_dir and return its query.
 
     uploads: the upload metadata of arriving files (file_id, path, bucket,
-    object_name, uploaded_at), joined to each micro-batch by path.
+    object_name, uploaded_at), joined to each micro-batch by path.  What it
+    does not list, or everything if it is None, is loaded as the file itself
+    tells (see arrived).
     """
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    arrivals = reader.load(input_dir).select("path")
-    meta = uploads.withColumn("_p", same_path(F.col("path"))).drop("path")
+    arrivals = reader.load(input_dir).select("path", "modificationTime", "length")
+    fields = ["file_id", "bucket", "object_name", "uploaded_at"]
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        listing = batch.select(same_path(F.col("path")).alias("_p"), F.col("path")).join(meta, "_p").drop("_p")
+        listing = arrived(batch, input_dir, bucket)
+        if uploads is not None:
+            known = uploads.select(same_path(F.col("path")).alias("_path"), F.struct(*fields).alias("_known"))
+            listing = listing.join(known, same_path(F.col("path")) == F.col("_path"), "left").select(
+                "path", *(F.coalesce(F.col(f"_known.{f}"), F.col(f)).alias(f) for f in fields))
         if listing.limit(1).count() == 0:
             return
         result = plan_pending(spark, listing, history, tables, prefix)
