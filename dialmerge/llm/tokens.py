@@ -61,9 +61,10 @@ class Encoder:
         #: Bytes that each id stands for; a byte-level token has one character a byte.
         self.width = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)], np.int64)
         self.dtype = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the words remembered so far; a worker waits for its next task without them."""
         self.codes = _Codes()
         self.ids = np.empty(0, self.dtype)
         self.begin, self.size, self.uses = (np.empty(0, np.int64) for _ in range(3))  # of each word's ids
@@ -72,7 +73,7 @@ class Encoder:
         """Keep the words seen more than once, or none if these are too many."""
         keep = np.flatnonzero(self.uses > 1)
         if len(keep) > _WORDS // 2:
-            return self._forget()
+            return self.forget()
         words, size = list(self.codes), self.size[keep]
         ends = np.cumsum(size)
         self.ids = self.ids[np.arange(size.sum()) + np.repeat(self.begin[keep] - ends + size, size)]
