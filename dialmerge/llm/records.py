@@ -96,7 +96,6 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_
                         "id_bytes": ids.itemsize})
                     offset, count = offset + len(framed), count + int(counts.sum())
         finally:
-            encode.forget()
             if sink is not None:
                 sink.close()
 

@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
-_WORDS = 1 << 18       # distinct words a worker remembers before it drops those seen once
+_WORDS = 1 << 19       # distinct words a worker remembers before it drops those seen once
 _SLICE = 1 << 18       # characters encoded in one call
 # A run of white space and the word after it.  Byte-level patterns never join a word to the white space behind it.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
@@ -64,7 +64,7 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        """Drop the words remembered so far; a worker waits for its next task without them."""
+        """Drop the words remembered so far."""
         self.codes = _Codes()
         self.ids = np.empty(0, self.dtype)
         self.begin, self.size, self.uses = (np.empty(0, np.int64) for _ in range(3))  # of each word's ids
