@@ -51,7 +51,8 @@ def _frame(ids: np.ndarray, counts: np.ndarray) -> tuple[bytes, np.ndarray]:
 
 def _portions(batch: pd.DataFrame):
     """Parts of a batch with a bounded amount of text, or one longer text."""
-    group = (batch["text"].str.len().cumsum() // _CHARACTERS).to_numpy()
+    # not .str.len(): the accessor refers back to its column, which keeps every batch in memory until a full collection
+    group = np.cumsum(np.fromiter(map(len, batch["text"]), np.int64, len(batch))) // _CHARACTERS
     for start in np.flatnonzero(np.diff(group, prepend=-1)):
         yield batch.iloc[start:start + int((group[start:] == group[start]).sum())]
 
