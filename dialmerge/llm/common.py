@@ -43,6 +43,22 @@ def sample_classes(rows: DataFrame, label: str, key: str, per_class: int) -> tup
     return rows.where(keep), {k: 1 / s for k, s in share.items()}
 
 
+def sample_labelled(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str,
+                    per_class: int) -> tuple[DataFrame, dict]:
+    """(text, label, key) of about per_class documents of each label, and each label's weight.
+
+    The keys are chosen among the labels by a hash, so only the chosen
+    documents' texts are gathered: the labels sent to every task number about
+    per_class for each class, however many there are.  A label with fewer keys
+    keeps all of them.  The weight is the number of keys one sampled key stands
+    for.  Repeated label rows count once; NULL labels, keys and texts are left out.
+    """
+    rows = labels.select(F.col(label).cast("int").alias("label"), F.col(key).alias("key")).dropna().distinct()
+    chosen, weights = sample_classes(rows, "label", "key", per_class)
+    texts = docs.select(F.col(text).alias("text"), F.col(key).alias("key")).where(F.col("text").isNotNull())
+    return texts.join(F.broadcast(chosen), "key").select("text", "label", "key"), weights
+
+
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> tuple:
     """Weighted ridge logistic regression by Newton's method: (mean, scale, coefficients).
 

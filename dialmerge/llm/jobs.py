@@ -24,16 +24,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "lang_pred", "score")
 
 
-def _labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Texts and labels of the documents that classifiers may learn from: three quarters of them."""
-    labels = table(spark, tables_dir, "labels").where(~in_fold("doc_id", 4, 2))
-    return table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _known_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels that classifiers may learn from: those of three quarters of the documents."""
+    return table(spark, tables_dir, "labels").where(~in_fold("doc_id", 4, 2))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is one of good quality."""
-    model = quality.fit_quality(_labelled(spark, tables_dir), "text", "quality", "doc_id")
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, _known_labels(spark, tables_dir), "text", "quality", "doc_id")
     return quality.score_quality(docs, model).select(
         "doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score",
         (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
@@ -41,8 +40,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is toxic."""
-    model = toxicity.fit_toxicity(_labelled(spark, tables_dir), "text", "toxic", "doc_id")
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, _known_labels(spark, tables_dir), "text", "toxic", "doc_id")
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", in_fold("doc_id", 4, 2).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

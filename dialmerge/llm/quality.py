@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialmerge.llm.common import fit_logistic, predict_logistic, sample_classes
+from dialmerge.llm.common import fit_logistic, predict_logistic, sample_labelled
 
 TRAINING_DOCS = 1500
 DICTIONARY_BYTES = 112_640
@@ -61,14 +61,13 @@ def measure(texts, good: bytes, bad: bytes) -> np.ndarray:
     return np.stack([d, share, length, d * d, share * share, share ** 3, d * share, share * length], axis=1)
 
 
-def fit_quality(docs: DataFrame, text: str, label: str, key: str, max_docs: int = TRAINING_DOCS) -> QualityModel:
-    """Fit on about max_docs rows of each label (1 good, 0 bad), the bound on what the driver holds.
+def fit_quality(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str,
+                max_docs: int = TRAINING_DOCS) -> QualityModel:
+    """Fit on about max_docs documents of each label (1 good, 0 bad), the bound on what the driver holds.
 
     Half of them train the dictionaries and the other half the curve.
     """
-    rows = docs.select(F.col(text).alias("text"), F.col(label).alias("label"), F.col(key).alias("key")) \
-        .where(F.col("text").isNotNull())
-    sample, weights = sample_classes(rows, "label", "key", max_docs)
+    sample, weights = sample_labelled(docs, labels, text, label, key, max_docs)
     sample = sample.orderBy(F.xxhash64("key"), "key").toPandas()
     for_curve = np.arange(len(sample)) % 2 == 1
     texts = {k: sample["text"][~for_curve & (sample["label"] == k)].tolist() for k in (1, 0)}

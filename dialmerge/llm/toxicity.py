@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dialmerge.llm.common import cut_lineage, fit_logistic, predict_logistic, sample_classes
+from dialmerge.llm.common import cut_lineage, fit_logistic, predict_logistic, sample_labelled
 
 TRAINING_DOCS = 4000
 MIN_DOCS = 4        # documents a term or an exception must occur in
@@ -102,14 +102,13 @@ def measure(texts, terms: dict[str, float]) -> np.ndarray:
     return np.array(rows, float).reshape(-1, 2)
 
 
-def fit_toxicity(docs: DataFrame, text: str, label: str, key: str, max_docs: int = TRAINING_DOCS) -> ToxicityModel:
-    """Fit on about max_docs rows of each label (1 toxic, 0 not).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str, label: str, key: str,
+                 max_docs: int = TRAINING_DOCS) -> ToxicityModel:
+    """Fit on about max_docs documents of each label (1 toxic, 0 not).
 
     Three quarters of them give the lexicon and the others the curve.
     """
-    rows = docs.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.col(key).alias("key")) \
-        .where(F.col("text").isNotNull())
-    sample, weights = sample_classes(rows, "label", "key", max_docs)
+    sample, weights = sample_labelled(docs, labels, text, label, key, max_docs)
     sample = cut_lineage(sample.withColumn("curve", F.pmod(F.xxhash64(F.lit("curve"), "key"), F.lit(4)) == 0))
     toxic, clean = (sample.where(~F.col("curve") & (F.col("label") == k)) for k in (1, 0))
     n_toxic, n_clean = toxic.count(), clean.count()

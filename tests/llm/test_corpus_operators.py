@@ -38,15 +38,15 @@ def test_classifiers_learn_their_labels(spark):
     # made-up labels: repeated junk is bad text, and one invented insult marks toxic text
     rows = [(i, prose("en", 40) if i % 3 else "zq " * 40, int(i % 3 > 0)) for i in range(300)]
     texts = spark.createDataFrame(rows + [(300, None, 1)], "doc_id long, text string, label int")
-    model = quality.fit_quality(texts, "text", "label", "doc_id")
+    model = quality.fit_quality(texts, texts, "text", "label", "doc_id")
     found = quality.score_quality(texts.where("text is not null"), model)
     assert found.where((F.col("score") >= 0.5).cast("int") != F.col("label")).count() == 0
     insults = ["blarghead", "bl4rghead", "blаrghead"]
     rows = [(i, f"{prose('en', 15)} {insults[i % 3] if i % 2 else 'friend'} {prose('en', 15)}", i % 2) for i in range(200)]
     texts = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    found = toxicity.score_toxicity(texts, toxicity.fit_toxicity(texts, "text", "label", "doc_id"))
+    found = toxicity.score_toxicity(texts, toxicity.fit_toxicity(texts, texts, "text", "label", "doc_id"))
     assert found.where((F.col("score") >= 0.5).cast("int") != F.col("label")).count() == 0
-    empty = toxicity.fit_toxicity(texts.limit(0), "text", "label", "doc_id")
+    empty = toxicity.fit_toxicity(texts.limit(0), texts.limit(0), "text", "label", "doc_id")
     assert all(0 <= r.score <= 1 for r in toxicity.score_toxicity(texts.limit(3), empty).collect())
 
 
