@@ -21,10 +21,20 @@ EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 IPV4 = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 SSN = r"\d{3}-\d{2}-\d{4}"
 DATES = {"yyyy-MM-dd": r"\d{4}-\d{2}-\d{2}", "MM/dd/yyyy": r"\d{2}/\d{2}/\d{4}", "dd.MM.yyyy": r"\d{2}\.\d{2}\.\d{4}"}
-CARD = r"\d(?:[ -]?\d){12,18}"
-PHONE = r"\+\d(?:[ .()-]{0,2}\d){7,14}|\(?\d{3}\)?[ .-]{1,2}\d{3}[ .-]\d{4}"
-_FORMS = "|".join([EMAIL, IPV4, SSN, *DATES.values(), CARD, PHONE])
-ANY = rf"(?<![A-Za-z0-9._%+-])(?:{_FORMS})(?![A-Za-z0-9])"
+LOCAL_PHONE = r"\(?\d{3}\)?[ .-]{1,2}\d{3}[ .-]\d{4}"
+PHONE = rf"\+\d(?:[ .()-]{{0,2}}\d){{7,14}}|{LOCAL_PHONE}"
+_END = "(?![A-Za-z0-9])"
+# Digits in any grouping, up to where a phone number begins.
+CARD = rf"\d(?:(?![ -]{LOCAL_PHONE}{_END})[ -]?\d){{12,18}}"
+# The groupings printed on cards, by which one is told from digits before and after it.
+PRINTED_CARDS = [rf"(?=[3-6]|2[2-7]){c}" for c in (
+    r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}\1\d{1,3}", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}", r"\d{4}([ -])\d{6}\1\d{4,5}", r"\d{13,19}")]
+_OTHERS = "|".join([EMAIL, IPV4, SSN, *DATES.values(), PHONE])
+_FORMS = f"{_OTHERS}|{CARD}"
+_PRINTED = "|".join(c.replace("([ -])", "[ -]").replace(r"\1", "[ -]") for c in PRINTED_CARDS)
+# Where a value may begin.  Amid a row of digits only a printed card does, or another form.
+START = rf"(?<![A-Za-z0-9._%+-])(?=(?:{_OTHERS}|(?<![0-9][ -]){CARD}|{_PRINTED}){_END})"
+REACH, PARTS = 400, 12  # characters a value may take, and further starts within them
 
 FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1800-01-01", 400, 365  # dates permuted: 146,000 days, up to September 2199
 _LETTERS, _BASE26 = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdefghijklmnop"
@@ -131,7 +141,7 @@ def _date(value: Column, pattern: str, secret: str) -> Column:
 
 
 def pseudonym(value: Column, secret: str) -> Column:
-    """The pseudonym of one value found by ANY; the value itself if it fails its check."""
+    """The pseudonym of one value; the value itself if it fails its check."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     out = F.when(value.contains("@"), _email(value, secret)).when(value.rlike(f"^{IPV4}$"), _ipv4(value, secret)) \
         .when(value.rlike(f"^{SSN}$"), _refill(value, _permute_digits(digits, secret, "ssn")))
@@ -143,6 +153,45 @@ def pseudonym(value: Column, secret: str) -> Column:
         .when(phone, _refill(value, _phone(digits, secret))).otherwise(value)
 
 
+def _value_at_start(text: Column, amid: Column) -> Column:
+    """The value that text begins with, or ''; amid tells that a digit stands before it.
+
+    If the longest row of digits isn't a card number, shorter printed ones are tried.
+    """
+    def valid_card(value: Column) -> Column:
+        return _checksum(F.regexp_replace(value, "[^0-9]", "")) % 10 == 0
+
+    def first(forms: str) -> Column:
+        return F.regexp_extract(text, f"^(?:{forms}){_END}", 0)
+
+    printed = F.filter(F.array(*map(first, PRINTED_CARDS)), lambda v: (v != "") & valid_card(v))
+    return _bind(F.when(amid, first(_OTHERS)).otherwise(first(_FORMS)), lambda v: F.when(
+        (v == "") | v.rlike(f"^{CARD}$") & ~v.rlike(f"^(?:{_OTHERS})$") & ~valid_card(v),
+        F.coalesce(F.get(printed, F.lit(0)), F.lit(""))).otherwise(v))
+
+
+def _replace_all(text: Column, secret: str) -> Column:
+    """text with its values replaced from left to right, each search going on where the last value ended."""
+    def look(parts: Column, part: Column, i: Column) -> Column:
+        ahead = F.array_join(F.transform(F.slice(parts, i + 1, F.lit(PARTS)), lambda p: F.substring(p, 1, REACH)), "")
+        amid = (i > 0) & F.coalesce(F.get(parts, i - 1).rlike("[0-9][ -]$"), F.lit(False))
+        return _bind(_value_at_start(F.substring(ahead, 1, REACH), amid), lambda v: F.struct(
+            part.alias("part"), F.length(part).alias("size"), F.length(v).alias("taken"),
+            F.when(v != "", pseudonym(v, secret)).otherwise("").alias("new")))
+
+    def step(state: Column, p: Column) -> Column:
+        """over: characters of the last value that reach into the parts to come."""
+        inside = state["over"] > 0
+        done = F.when(inside, state["over"]).otherwise(p["taken"])
+        kept = F.substring(p["part"], done + 1, p["size"])
+        return F.struct(F.greatest(done - p["size"], F.lit(0)).alias("over"),
+                        F.concat(state["out"], F.array(F.when(inside, kept).otherwise(F.concat(p["new"], kept)))).alias("out"))
+
+    found = _bind(F.split(text, START, -1), lambda parts: F.transform(parts, lambda part, i: look(parts, part, i)))
+    begin = F.struct(F.lit(0).alias("over"), F.array().cast("array<string>").alias("out"))
+    return F.array_join(F.aggregate(found, begin, step)["out"], "")
+
+
 def pseudonymize(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     """Replace every personal value in the text column; all other text and columns stay as they are.
 
@@ -151,7 +200,4 @@ def pseudonymize(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     one and stays too.  Whoever can read the query's plan can read the secret.
     """
     value = F.col(text)
-    found = F.transform(F.regexp_extract_all(value, F.lit(ANY), F.lit(0)), lambda v: pseudonym(v, secret))
-    between = F.split(value, ANY, -1)
-    whole = F.array_join(F.flatten(F.zip_with(between, found, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    return docs.withColumn(text, F.when(value.rlike(ANY), whole).otherwise(value))
+    return docs.withColumn(text, F.when(value.rlike(START), _replace_all(value, secret)).otherwise(value))

@@ -127,6 +127,21 @@ def test_pseudonyms_keep_format_and_link_values(spark):
     assert moved.distinct().count() == 600 and moved.agg(F.max("n")).first()[0] == 599
 
 
+def test_values_beside_other_digits_are_replaced(spark):
+    # made-up cards and phones; the last two lines hold none
+    texts = ["4111 1111 1111 1111 12/25", "4111111111111111 123", "555-123-4567 555-987-6543", "no. 12 4111 1111 1111 1111 7",
+             "4111 1111 1111 1111 555-123-4567", "4111-1111-1111-1111 12/25/1980 x", "3782 822463 10005 1234",
+             "4111 1111 1111 1112 12", "1990 1991 1992 1993 1994 1995"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text for r in pseudonyms.pseudonymize(frame, "secret").orderBy("doc_id").collect()]
+    clear = ["4111 1111 1111 1111", "4111111111111111", "555-123-4567", "4111 1111 1111 1111", "4111 1111 1111 1111",
+             "4111-1111-1111-1111", "3782 822463 10005"]
+    assert not any(value in text for value, text in zip(clear, found)) and found[7:] == texts[7:]
+    assert "987-6543" not in found[2] and "123-4567" not in found[4] and "12/25/1980" not in found[5]
+    assert found[0].endswith(" 12/25") and found[1].endswith(" 123") and found[3].startswith("no. 12 ") and found[3].endswith(" 7")
+    assert all(len(a) == len(b) for a, b in zip(texts, found))
+
+
 def test_changed_passages_are_found_and_clean_text_is_not(spark):
     vocabulary = [f"w{i}" for i in range(400)]
     item = RNG.choices(vocabulary, k=40)
