@@ -6,7 +6,7 @@ the logarithm of that ratio.  Phrases of a lexicon word and its neighbour that
 other documents use at least as often are exceptions and count nothing.
 
 Texts are folded first: letters that look like Latin ones become Latin, and
-digits or signs standing for a letter inside a word become that letter.  One
+digits or signs standing for a letter in a word become that letter.  One
 Aho-Corasick pass finds the longest terms from left to right, so an exception
 phrase hides the word in it.  The weights found, in total and for the text's
 length, become a probability through a logistic curve.
@@ -34,9 +34,12 @@ PREFIXES = range(4, 13)
 
 # Cyrillic and Greek letters and the Latin letters they look like.
 HOMOGLYPHS = str.maketrans("аеорсухіјѕԁһкмтвнαορυκντιε", "aeopcyxijsdhkmtbhaopukvtie")
-# Digits and signs used for a letter inside a word.
+# Digits and signs used for a letter in a word.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
-_SUBSTITUTE = regex.compile(r"(?<=[a-z])[013457@$!](?=[a-z])|(?<![^\W_]|[@$!])[013457](?=[a-z]{2})")
+_TO_LETTERS = str.maketrans(SUBSTITUTES)
+# Digits and signs that touch a letter; exclamation marks at a word's end are punctuation.
+_SUBSTITUTED = regex.compile(r"(?<![0-9@$!])[0-9@$!]++(?=[a-z])|(?<=[a-z])[0-9@$!]*[0-9@$]")
+_MENTIONED = regex.compile(r"(?<![\w@$!.])@([a-z][a-z0-9@$!]*)")
 _NOT_WORD = regex.compile(r"[\W_]+")
 
 
@@ -46,14 +49,30 @@ class ToxicityModel:
     curve: tuple
 
 
-def fold(text: str | None) -> str:
-    """Lower-case words without accents, look-alikes or substitutes, each between single spaces."""
+def _plain(text: str | None) -> str:
+    """Lower-case text without accents or look-alikes."""
     text = (text or "").lower()
     if not text.isascii():
         text = unicodedata.normalize("NFKD", text).translate(HOMOGLYPHS)
         text = regex.sub(r"\p{M}+", "", text)
-    text = _SUBSTITUTE.sub(lambda m: SUBSTITUTES[m[0]], text)
-    return f" {_NOT_WORD.sub(' ', text).strip()} "
+    return text
+
+
+def _letters(plain: str) -> str:
+    plain = _SUBSTITUTED.sub(lambda m: m[0].translate(_TO_LETTERS), plain)
+    return f" {_NOT_WORD.sub(' ', plain).strip()} "
+
+
+def fold(text: str | None) -> str:
+    """Lower-case words without accents, look-alikes or substitutes, each between single spaces."""
+    return _letters(_plain(text))
+
+
+def readings(text: str | None) -> str:
+    """fold(text), then the words after a leading @ once more without it, as it may also address someone."""
+    plain = _plain(text)
+    named = _MENTIONED.findall(plain) if "@" in plain else []
+    return _letters(plain) + (_letters(" ".join(named))[1:] if named else "")
 
 
 def _terms(folded: str) -> set[str]:
@@ -75,7 +94,7 @@ def _holding(rows: DataFrame, terms_of, least: int) -> dict[str, int]:
         for batch in batches:
             found = Counter()
             for text in batch["text"]:
-                found.update(terms_of(fold(text)))
+                found.update(terms_of(readings(text)))
             if found:
                 yield pd.DataFrame({"term": list(found), "n": list(found.values())})
 
@@ -96,7 +115,7 @@ def measure(texts, terms: dict[str, float]) -> np.ndarray:
     automaton, rows = _automaton(terms), []
     for text in texts:
         # a word's two spaces are doubled so that neighbouring terms don't compete for one
-        folded = fold(text).replace(" ", "  ")
+        folded = readings(text).replace(" ", "  ")
         total = sum(w for _, w in automaton.iter_long(folded)) if terms else 0.0
         rows.append((np.log1p(1000 * total / (len(folded) + 200)), np.log1p(total)))
     return np.array(rows, float).reshape(-1, 2)
