@@ -46,20 +46,22 @@ def _words(text: str) -> list:
 
 
 class Encoder:
-    """Encodes lists of texts; strings of special tokens inside a text are ordinary text."""
+    """Encodes lists of texts as the tokenizer does; a special token's string in a text becomes that token."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         parts = json.loads(spec)
         split = parts.get("pre_tokenizer") or {}
         self.by_word = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") \
-            and split.get("use_regex", True) and parts.get("normalizer") is None
+            and split.get("use_regex", True) and parts.get("normalizer") is None \
+            and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in parts.get("added_tokens") or [])
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        #: Bytes that each id stands for; a byte-level token has one character a byte.
+        #: Bytes that each id stands for; a byte-level token has one character a byte, an added one is plain text.
         self.width = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)], np.int64)
+        for token in parts.get("added_tokens") or []:
+            self.width[token["id"]] = len(token["content"].encode())
         self.dtype = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
         self.forget()
 

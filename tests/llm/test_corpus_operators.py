@@ -95,10 +95,10 @@ def test_neighbours_equal_brute_force(spark):
 def test_records_return_the_tokenizers_ids(spark, docs, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     odd = spark.createDataFrame([(i, t) for i, t in enumerate(
-        ["a  b", " x\n\n y ", "tab\t\tend ", "naïve 😀 text", "<|endoftext|>", "word " * 3000], 100)], "doc_id long, text string")
+        ["a  b", " x\n\n y ", "tab\t\tend ", "naïve 😀 text", "<|endoftext|>", "end <|endoftext|> begin",
+         "a  <|endoftext|>\n b<|endoftext|>c <|endoftext|>", "word " * 3000], 100)], "doc_id long, text string")
     index = records.write_records(docs.select("doc_id", "text").unionByName(odd), str(tmp_path / "records"), path)
     plain, at = Tokenizer.from_file(path), 0
-    plain.encode_special_tokens = True
     texts = {r.doc_id: r.text or "" for r in docs.select("doc_id", "text").unionByName(odd).collect()}
     for r in records.read_records(index).orderBy("start").collect():
         ids = plain.encode(texts[r.doc_id], add_special_tokens=False).ids + [0]
