@@ -32,12 +32,14 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every group of near copies.
 
-    Repeated rows are copies too.  A document without doc_id goes by a hash of its text.
+    Repeated rows are copies too.  Different texts under one doc_id are different
+    documents.  A document without doc_id goes by a hash of its text.
     """
-    keyed = docs.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    text_hash = F.xxhash64("text")
+    keyed = docs.withColumn("_key", F.struct(F.coalesce("doc_id", text_hash).alias("id"), text_hash.alias("text")))
     groups = simhash.near_duplicates(keyed, "_key")
     first = groups.where(F.col("_key") == F.col("component")).select("_key").distinct()
-    place = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    place = F.row_number().over(Window.partitionBy("_key").orderBy(F.to_json(F.struct(*(c for c in docs.columns if c != "text")))))
     return keyed.join(first, "_key", "left_semi").withColumn("_place", place).where("_place = 1").select(*docs.columns)
 
 
