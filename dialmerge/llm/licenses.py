@@ -6,7 +6,8 @@ part of some window.  The smallest hashes of the window under many hash
 functions, one per band, are joined with those of the notices; there are
 enough bands that a notice as altered as CONTAINED allows shares one with
 probability RETRIEVED at least.  A notice then counts if the window really
-holds that share of its runs.
+holds that share of its runs, and no similar notice of another license a
+larger share.
 
 Windows without any run of a notice can't share a smallest hash with it, so
 they are left out before hashing.
@@ -33,8 +34,15 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-or-later", "under the terms of the GNU General Public License as published by the Free Software "
-                         "Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    *((f"{name}-or-later", f"under the terms of the GNU {kind} Public License as published by the Free Software "
+                           f"Foundation, either version {version} of the License, or (at your option) any later version")
+      for name, kind, version in [
+          ("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+          ("LGPL-2.0", "Library General", "2"), ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"),
+          ("AGPL-3.0", "Affero General", "3")]),
+    *((name, f"This work is licensed under the GNU {kind} Public License, version {version}") for name, kind, version in [
+        ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -42,6 +50,9 @@ NOTICES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    *((f"CC-{name}-4.0", f"This work is licensed under a Creative Commons Attribution-{terms} 4.0 International License")
+      for name, terms in [("BY-SA", "ShareAlike"), ("BY-NC", "NonCommercial"), ("BY-ND", "NoDerivatives"),
+                          ("BY-NC-SA", "NonCommercial-ShareAlike"), ("BY-NC-ND", "NonCommercial-NoDerivatives")]),
 ]
 
 
@@ -97,8 +108,12 @@ def find_licenses(docs: DataFrame, key: str, text: str = "text", notices: list[t
                    lambda w: F.arrays_overlap(w["part"], every))
     windows = windows.select("key", "window", F.inline(cut))
     probes = windows.select("key", "window", "first_word", "part", F.posexplode(_smallest(F.col("part"))).alias("band", "least"))
-    entries = table.select("license", "runs", "window", F.posexplode(_smallest(F.col("runs"))).alias("band", "least"))
+    notices_known = F.array(*(F.struct(F.lit(r["license"]).alias("license"), F.array(*map(F.lit, r["runs"])).alias("runs")) for r in known))
+    rivals = F.filter(notices_known, lambda n: (n["license"] != F.col("license")) & (
+        2 * F.size(F.array_intersect(n["runs"], F.col("runs"))) >= F.size("runs")))
+    entries = table.select("license", "runs", "window", rivals.alias("rivals"), F.posexplode(_smallest(F.col("runs"))).alias("band", "least"))
     share = F.size(F.array_intersect("part", "runs")) / F.size("runs")
-    hits = probes.join(entries, ["window", "band", "least"]).withColumn("contained", share).where(F.col("contained") >= CONTAINED)
+    hits = probes.join(entries, ["window", "band", "least"]).withColumn("contained", share).where(F.col("contained") >= CONTAINED) \
+        .where(~F.exists("rivals", lambda r: F.size(F.array_intersect(F.col("part"), r["runs"])) / F.size(r["runs"]) > F.col("contained")))
     return hits.groupBy(F.col("key").alias(key), "license").agg(
         F.max("contained").alias("contained"), F.min("first_word").alias("first_word"))
