@@ -1,24 +1,21 @@
-"""Near-duplicate documents by SimHash fingerprints and multi-index hashing.
+"""Near-duplicate documents by SimHash fingerprints and a table of the codes around them.
 
 A fingerprint bit is set where more than half of a text's shingle hashes have
 it set, so similar texts differ in few bits.
 
-Finding fingerprints within d bits of each other: the 64 bits are cut into
-segments, and each segment has its own table.  For a fingerprint the small
-Hamming ball inside one segment is enumerated, with the other segments as
-they are, and each code is an entry of the table.  Two fingerprints up to two
+Finding fingerprints within d bits of each other: each fingerprint and all
+codes one bit from it are entries of one table.  Two fingerprints up to two
 bits apart always meet: at either one's own code if one bit apart, and at
 the code between them if two apart.  As an entry holds the whole code, only
 close fingerprints share it - at most 65 of them for a ball of radius one -
 so thousands of near copies cost a fixed number of entries each and no pairs.
 Each fingerprint is linked to the smallest one it shares an entry with, after
-a check of the complete distance.  Larger distances widen the balls.
+a check of the complete distance.  For links of one bit, it is linked to the
+fingerprints among its codes instead.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -31,7 +28,6 @@ from dialmerge.llm.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-SEGMENTS = 4
 SEED = 42
 _CHUNK = 1 << 16
 
@@ -56,12 +52,8 @@ def simhash(text: str | None, words: int = SHINGLE_WORDS) -> int:
 
 
 def _ball(bits: int) -> list[int]:
-    """What to flip to get every code within so many bits inside one segment, as signed 64-bit masks."""
-    width = 64 // SEGMENTS
-    masks = {0}
-    for segment in range(SEGMENTS):
-        places = range(segment * width, (segment + 1) * width)
-        masks |= {sum(1 << p for p in c) for k in range(1, bits + 1) for c in combinations(places, k)}
+    """What to flip to get every code within so many bits (0 or 1), as signed 64-bit masks."""
+    masks = [0, *(1 << p for p in range(64))] if bits else [0]
     return sorted(m - (1 << 64) if m >> 63 else m for m in masks)
 
 
@@ -69,14 +61,14 @@ def close_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame
     """Links (a, b) that connect all distinct fingerprints fp up to max_bits (0 to 2) apart.
 
     Not every pair is listed: fingerprints that share a table entry are all
-    linked to the smallest there.
+    linked to the smallest there, or for one bit to the one whose own code it is.
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("balls of radius one cover distances up to two bits")
     masks = F.array(*(F.lit(m) for m in _ball(min(max_bits, 1))))
     entries = prints.select("fp", F.explode(masks).alias("_flip")).select("fp", F.col("fp").bitwiseXOR(F.col("_flip")).alias("code"))
-    least = F.min("fp").over(Window.partitionBy("code"))
-    return entries.select(F.col("fp").alias("a"), least.alias("b")).where("a != b") \
+    centre = F.min("fp" if max_bits == 2 else F.when(F.col("fp") == F.col("code"), F.col("fp"))).over(Window.partitionBy("code"))
+    return entries.select(F.col("fp").alias("a"), centre.alias("b")).where("a != b") \
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits).distinct()
 
 
