@@ -14,8 +14,11 @@ of them the same few lookups.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import defaultdict
 from functools import lru_cache
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -26,7 +29,8 @@ from pyspark.sql import functions as F
 SEEDS = ((0, 1, 3, 4, 7, 9), (0, 2, 3, 6, 8, 9), (0, 1, 2, 5, 6, 10), (0, 1, 2, 3, 4, 5))
 STRETCH = 13          # words compared side by side, or the whole benchmark text if shorter
 AGREEMENT = 0.8       # share of them that must be equal
-MIN_WORDS = 8         # shorter benchmark texts say too little to tell
+EXACT_BELOW = 8       # benchmark texts of fewer words must agree in all of them
+PHRASE_WORDS = 4      # and those of fewer than these are ordinary phrases, unless they are the whole document
 BLOCK_WORDS = 1 << 20  # words of the benchmark that a task holds at a time
 _WORD = re.compile(r"\w+")
 
@@ -35,6 +39,25 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
+def _needed(n: int) -> int:
+    """Words that must agree in a stretch of a benchmark text of n words."""
+    return n if n < EXACT_BELOW else math.ceil(AGREEMENT * min(n, STRETCH))
+
+
+@lru_cache(maxsize=None)
+def _masks(n: int) -> tuple[tuple[int, ...], ...]:
+    """The masks for a benchmark text of n words.
+
+    A text shorter than a stretch is cut into blocks, three more than words
+    may change; each mask leaves out as many blocks as words may change.
+    """
+    if n >= STRETCH:
+        return SEEDS
+    changes = n - _needed(n)
+    blocks = np.array_split(np.arange(n), changes + 3) if changes else [np.arange(n)]
+    return tuple(tuple(np.concatenate(kept).tolist()) for kept in combinations(blocks, len(blocks) - changes)) if n else ()
+
+
 def _seed_hashes(ids: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     """A hash of the selected words at every position where the mask fits."""
     n = max(0, len(ids) - mask[-1])
@@ -53,20 +76,25 @@ class Benchmark:
         self.items = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in words_of(t)], np.int64)
                       for t in texts]
         self.tables = []
-        for mask in SEEDS:
-            hashes = [_seed_hashes(i, mask) for i in self.items]
-            item = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])
+        holders = defaultdict(list)
+        for number, words in enumerate(self.items):
+            for mask in _masks(len(words)):
+                holders[mask].append(number)
+        for mask, numbers in holders.items():
+            # a text shorter than a stretch is compared as a whole, so its first place is enough
+            hashes = [_seed_hashes(i, mask)[:None if len(i) >= STRETCH else 1] for i in map(self.items.__getitem__, numbers)]
+            item = np.repeat(numbers, [len(h) for h in hashes])
             place = np.concatenate([np.arange(len(h)) for h in hashes] or [np.empty(0, np.int64)])
             flat = np.concatenate(hashes or [np.empty(0, np.uint64)])
             order = np.argsort(flat, kind="stable")
-            self.tables.append((flat[order], item[order], place[order]))
+            self.tables.append((mask, flat[order], item[order], place[order]))
 
     def _alignments(self, ids: np.ndarray) -> set[tuple[int, int]]:
         """(item, where the item would begin in the text) for every seed the text shares with the table."""
         known, found = ids >= 0, set()
-        for mask, (hashes, item, place) in zip(SEEDS, self.tables):
+        for mask, hashes, item, place in self.tables:
             n = len(ids) - mask[-1]
-            if n <= 0 or not len(hashes):
+            if n <= 0 or not len(hashes) or len(mask) < PHRASE_WORDS and len(mask) != len(ids):
                 continue
             at = np.flatnonzero(np.logical_and.reduce([known[p:p + n] for p in mask]))
             looked = _seed_hashes(ids, mask)[at]
@@ -77,10 +105,10 @@ class Benchmark:
         return found
 
     def overlaps(self, text: str | None) -> list[tuple[int, int, int, int]]:
-        """(item, first word, words, equal words) of the best overlap with each item that text overlaps."""
+        """(item, first word, words, equal words) of every overlap with an item; those with one item are disjoint."""
         get = self.vocabulary.get
         ids = np.array([get(w, -1) for w in words_of(text)], np.int64)
-        best: dict[int, tuple[int, int, int, int]] = {}
+        found = defaultdict(list)
         for item, start in self._alignments(ids):
             theirs = self.items[item]
             stretch = min(STRETCH, len(theirs))
@@ -88,13 +116,28 @@ class Benchmark:
             if last - first < stretch:
                 continue
             equal = np.concatenate([[0], np.cumsum(ids[first:last] == theirs[first - start:last - start])])
-            good = np.flatnonzero(equal[stretch:] - equal[:-stretch] >= AGREEMENT * stretch)
-            if len(good):
-                a, b = int(good[0]), int(good[-1]) + stretch
-                row = (item, first + a, b - a, int(equal[b] - equal[a]))
-                if item not in best or row[3] > best[item][3]:
-                    best[item] = row
-        return list(best.values())
+            good = np.flatnonzero(equal[stretch:] - equal[:-stretch] >= _needed(len(theirs)))
+            for run in np.split(good, np.flatnonzero(np.diff(good) > stretch) + 1) if len(good) else ():
+                a, b = int(run[0]), int(run[-1]) + stretch
+                found[item].append((first + a, np.diff(equal[a:b + 1])))
+        return [(item, *row) for item, stretches in found.items() for row in _disjoint(stretches, len(ids), len(self.items[item]))]
+
+
+def _disjoint(stretches: list[tuple[int, np.ndarray]], size: int, item_size: int) -> list[tuple[int, int, int]]:
+    """(first word, words, equal words) of stretches (first word, which words agree), the closest first.
+
+    Where two share words the closer one has them; the other's rest counts if
+    it is over half a stretch long and agrees as well.
+    """
+    rows, free = [], np.ones(size if len(stretches) > 1 else 0, bool)
+    for first, same in sorted(stretches, key=lambda s: (-int(s[1].sum()), s[0])):
+        left = np.flatnonzero(free[first:first + len(same)]) if rows else np.arange(len(same))
+        for part in np.split(left, np.flatnonzero(np.diff(left) > 1) + 1):
+            n, equal = len(part), int(same[part].sum())
+            if n and (n == len(same) or 2 * n > min(STRETCH, item_size) and equal >= AGREEMENT * n):
+                rows.append((first + int(part[0]), n, equal))
+                free[first + int(part[0]):first + int(part[-1]) + 1] = False
+    return rows
 
 
 @lru_cache(maxsize=1)
@@ -108,7 +151,7 @@ def _blocks(benchmark: DataFrame, item: str, text: str):
     ids, texts, size = [], [], 0
     for row in distinct.orderBy("item", "text").toLocalIterator():
         n = len(words_of(row["text"]))
-        if n < MIN_WORDS:
+        if not n:
             continue
         if texts and size + n > BLOCK_WORDS:
             yield ids, tuple(texts)
@@ -123,10 +166,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
 
     An overlap is a stretch of STRETCH words (the whole benchmark text if
     that is shorter) of which AGREEMENT agree place by place, extended over
-    all such stretches.  Each benchmark text is reported once per document,
-    under the smallest id that carries it.  Benchmark texts below MIN_WORDS
-    words and NULL texts overlap nothing.  An existing column overlaps is
-    replaced.
+    all such stretches.  Every copy or part of a benchmark text is
+    reported, under the smallest id that carries the text.  Of benchmark texts
+    below EXACT_BELOW words all words must agree, and those below PHRASE_WORDS
+    must be the whole document.  NULL texts overlap nothing.  An existing
+    column overlaps is replaced.
     """
     kind = benchmark.schema[item].dataType.simpleString()
     fields = f"array<struct<item:{kind},first_word:int,n_words:int,n_equal:int>>"
