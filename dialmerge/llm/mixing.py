@@ -5,11 +5,13 @@ size.  Each of its documents is due target / size copies on average.  The
 whole copies are certain.  For the fraction left, documents are ranked by the
 odds of a uniform random number divided by the odds of that fraction, and
 taken in this order until the target is met: an unequal-probability sample of
-fixed size.  The last place goes to the document whose size fits best.
+fixed size.  A document too long for what is still open is passed over.  The
+last place goes to the document whose size fits best.
 
 The random number is a hash of the key, so reruns agree.  No source is sorted
-whole: sums over slices of the ranking say which slice holds the last place,
-and only that slice is ordered.
+whole: sums over slices of the ranking say which slice holds the first
+document that doesn't fit, and only that slice is ordered.  The next pass goes
+on behind it with the documents that still fit.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from dialmerge.llm.common import cut_lineage
 
 MAX_COPIES = 3
 SLICES = 4096
+SMALL_GAP = 0.001  # share of a target that may be open when the passes end
 
 
 def word_count(text: str) -> Column:
@@ -100,33 +103,40 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: str, weights: Data
 
     due_rows = ranked(with_plan(rows, plan)).where("_due is not null").withColumn(
         "_slice", F.floor(SLICES * spread / (1 + spread)))
-    slices = due_rows.groupBy("_source", "_slice").agg(
-        F.sum(F.floor("_due") * F.col("_size")).alias("_certain"),
-        F.sum(F.when(F.col("_rank").isNotNull(), F.col("_size"))).alias("_sum"), F.first("target").alias("target"))
-    by_source = Window.partitionBy("_source")
-    slices = slices.withColumn("_open", F.first("target").over(by_source) - F.sum("_certain").over(by_source)) \
-        .where("_slice is not null") \
-        .withColumn("_before", F.sum("_sum").over(by_source.orderBy("_slice")) - F.col("_sum"))
-    # the slice in which the target is met, or the last
-    edge = slices.where("_before <= _open").groupBy("_source").agg(F.max(F.struct("_slice", "_before", "_open")).alias("_edge")) \
-        .select(F.col("_source").alias("_s"), "_edge.*")
-    inside = due_rows.select("_source", "_slice", "_rank", "_key", "_size").join(
-        edge.withColumnRenamed("_slice", "_edge"), F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_slice") == F.col("_edge")))
-    order = Window.partitionBy("_source").orderBy("_rank", "_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = inside.withColumn("_upto", F.col("_before") + F.sum("_size").over(order))
-    last = inside.groupBy("_source").agg(
-        F.max(F.when(F.col("_upto") <= F.col("_open"), F.struct("_rank", "_key"))).alias("_last"),
-        F.coalesce(F.max(F.when(F.col("_upto") <= F.col("_open"), F.col("_upto"))), F.first("_before")).alias("_filled"),
-        F.first("_open").alias("_open"), F.min(F.struct("_rank", "_key")).alias("_first"))
-    last = cut_lineage(last)
+    by_source, place = Window.partitionBy("_source"), F.struct("_rank", "_key")
+    kind = "struct<_rank:double,_key:bigint>"
+    passes = cut_lineage(due_rows.groupBy("_source").agg(
+        F.first("target").alias("_target"),
+        (F.first("target") - F.sum(F.floor("_due") * F.col("_size"))).alias("_gap")).select(
+        "*", F.lit(None).cast(kind).alias("_after"), F.lit(True).alias("_more"),
+        F.array().cast(f"array<struct<most:double,after:{kind},before:{kind}>>").alias("_passes")))
+    while not (unmet := passes.where(F.col("_more") & (F.col("_gap") > SMALL_GAP * F.col("_target")))).isEmpty():
+        fits = with_plan(due_rows.select("_source", "_slice", "_rank", "_key", "_size"), unmet.select("_source", "_gap", "_after")) \
+            .where(F.col("_rank").isNotNull() & (F.col("_size") <= F.col("_gap")) & (F.col("_after").isNull() | (place > F.col("_after"))))
+        slices = fits.groupBy("_source", "_slice").agg(F.sum("_size").alias("_sum"), F.first("_gap").alias("_gap")) \
+            .withColumn("_before", F.sum("_sum").over(by_source.orderBy("_slice")) - F.col("_sum"))
+        # the slice in which the target is met, or the last
+        edge = slices.where("_before <= _gap").groupBy("_source").agg(F.max(F.struct("_slice", "_before")).alias("_edge")) \
+            .select("_source", F.col("_edge._slice").alias("_edge"), "_edge._before")
+        inside = with_plan(fits, edge).where("_slice = _edge") \
+            .withColumn("_upto", F.col("_before") + F.sum("_size").over(by_source.orderBy("_rank", "_key")))
+        ends = inside.groupBy("_source").agg(
+            F.min(F.when(F.col("_upto") > F.col("_gap"), place)).alias("_stop"),
+            F.coalesce(F.max(F.when(F.col("_upto") <= F.col("_gap"), F.col("_upto"))), F.first("_before")).alias("_filled"))
+        this = F.struct(F.col("_gap").alias("most"), F.col("_after").alias("after"), F.col("_stop").alias("before"))
+        passes = cut_lineage(with_plan(passes, ends).select(
+            "_source", "_target", (F.col("_gap") - F.coalesce("_filled", F.lit(0))).alias("_gap"), F.col("_stop").alias("_after"),
+            F.col("_stop").isNotNull().alias("_more"),
+            F.when(F.col("_filled").isNotNull(), F.concat("_passes", F.array(this))).otherwise(F.col("_passes")).alias("_passes")))
     # of the documents left, the one that brings the sum closest to the target
-    gap = F.col("_open") - F.col("_filled")
-    taken = F.coalesce(F.struct("_rank", "_key") <= F.col("_last"), F.struct("_rank", "_key") < F.col("_first"))
-    left = with_plan(due_rows.select("_source", "_rank", "_key", "_size"), last).where(F.col("_rank").isNotNull() & ~taken)
+    gap = F.col("_gap")
+    taken = F.exists("_passes", lambda p: (F.col("_size") <= p["most"]) & (p["after"].isNull() | (place > p["after"]))
+                     & (p["before"].isNull() | (place < p["before"])))
+    left = with_plan(due_rows.select("_source", "_rank", "_key", "_size"), passes).where(F.col("_rank").isNotNull() & ~taken)
     best = left.where(F.abs(F.col("_size") - gap) < gap).groupBy("_source").agg(
         F.min(F.struct(F.abs(F.col("_size") - gap).alias("miss"), F.col("_rank").alias("rank"), F.col("_key").alias("key"))).alias("_best"))
-    plan = with_plan(plan, last.select("_source", "_last", "_first"))
-    plan = cut_lineage(with_plan(plan, best).select("_source", "source_size", "target", "_wished", "_last", "_first",
+    plan = with_plan(plan, passes.select("_source", "_passes"))
+    plan = cut_lineage(with_plan(plan, best).select("_source", "source_size", "target", "_wished", "_passes",
                                                     F.col("_best.key").alias("_extra")))
 
     out = docs.withColumns(measures | {"_key": F.xxhash64(F.col(key))})
