@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,10 +28,9 @@ from pyspark.sql.window import Window
 
 from dialmerge.llm.common import cut_lineage
 from dialmerge.llm.crc32c import crc32c, masked
-from dialmerge.llm.tokens import encoder, load_spec
+from dialmerge.llm.tokens import encoder, load_spec, portions
 
 HEAD, TAIL = 12, 4
-_CHARACTERS = 1 << 20  # of text encoded at a time
 
 
 def _frame(ids: np.ndarray, counts: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -49,14 +48,6 @@ def _frame(ids: np.ndarray, counts: np.ndarray) -> tuple[bytes, np.ndarray]:
     return out.tobytes(), lengths
 
 
-def _portions(batch: pd.DataFrame):
-    """Parts of a batch with a bounded amount of text, or one longer text."""
-    # not .str.len(): the accessor refers back to its column, which keeps every batch in memory until a full collection
-    group = np.cumsum(np.fromiter(map(len, batch["text"]), np.int64, len(batch))) // _CHARACTERS
-    for start in np.flatnonzero(np.diff(group, prepend=-1)):
-        yield batch.iloc[start:start + int((group[start:] == group[start]).sum())]
-
-
 def write_records(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text",
                   end_id: int = 0) -> DataFrame:
     """Encode every text, write record files in ascending key order, and return the saved index.
@@ -80,21 +71,22 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_
         encode = encoder(spec)
         try:
             for batch in batches:
-                for part in _portions(batch):
+                for part in portions(batch):
                     if sink is None:
                         name = f"{folder}/tokens-{shard:06d}-{uuid.uuid4().hex[:12]}.records"
                         store, path = fs.FileSystem.from_uri(name)
                         store.create_dir(path.rpartition("/")[0])
                         sink = store.open_output_stream(path)
-                    ids, counts = encode.encode(part["text"].tolist())
+                    ids, counts = encode.encode(part["text"])
                     ids = np.insert(ids, np.cumsum(counts), end_id)
                     counts = counts + 1
                     framed, lengths = _frame(ids, counts)
                     sink.write(framed)
-                    yield pd.DataFrame({
-                        "key": part["key"].array, "shard": shard, "file": name, "length": lengths, "n_tokens": counts,
+                    yield pa.RecordBatch.from_pydict({
+                        "key": part["key"], "shard": pa.array(np.full(len(counts), shard, np.int32)),
+                        "file": [name] * len(counts), "length": lengths, "n_tokens": counts,
                         "offset": offset + np.cumsum(lengths) - lengths, "before": count + np.cumsum(counts) - counts,
-                        "id_bytes": ids.itemsize})
+                        "id_bytes": pa.array(np.full(len(counts), ids.itemsize, np.int32))})
                     offset, count = offset + len(framed), count + int(counts.sum())
         finally:
             if sink is not None:
@@ -102,7 +94,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_
 
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     order = ["key", F.xxhash64("text")]
-    written = cut_lineage(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(
+    written = cut_lineage(rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         write, f"key {kind}, shard int, file string, length long, n_tokens long, offset long, before long, id_bytes int"))
     # one row per file: a running sum over them is small
     shards = written.groupBy("shard").agg(F.sum("n_tokens").alias("ids")).withColumn(

@@ -1,21 +1,34 @@
-"""Token ids of whole texts, with each distinct word encoded once per worker."""
+"""Token ids of whole texts, with each distinct piece of text encoded once per worker.
+
+A tokenizer first cuts a text into pieces (words, numbers, signs) and then
+encodes every piece by itself.  Texts repeat most of their words, so here a
+batch's distinct words are found first, cut where the tokenizer cuts, and each
+worker remembers the ids of the pieces it has seen.  The tokenizer's own model
+encodes the pieces.
+"""
 
 from __future__ import annotations
 
 import json
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from tokenizers import Tokenizer
 
-_WORDS = 1 << 19       # distinct words a worker remembers before it drops those seen once
-_SLICE = 1 << 18       # characters encoded in one call
-# A run of white space and the word after it.  Byte-level patterns never join a word to the white space behind it.
-_PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+_PIECES = 1 << 20      # pieces a worker remembers before it starts afresh
+_CHARACTERS = 1 << 22  # of text encoded at a time
+#: How byte-level tokenizers cut: endings, then words, numbers and signs with a space before them, then white space.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
+#: Characters whose class may depend on the Unicode version; the tokenizer itself cuts words that hold one.
+_RARE = regex.compile("[\x1c-\x1f\u0530-\U0010ffff]")
+_INNER_SPACE = regex.compile(r"[^\S ]")
 
 
 def load_spec(path: str) -> str:
@@ -28,101 +41,131 @@ def encoder(spec: str) -> "Encoder":
     return Encoder(spec)
 
 
-class _Codes(dict):
-    """Numbers words in the order they are first asked for."""
+def portions(batch: pa.RecordBatch, text: str = "text"):
+    """Parts of a batch with a bounded amount of text, or one longer text."""
+    group = np.cumsum(pc.utf8_length(batch[text]).to_numpy(zero_copy_only=False), dtype=np.int64) // _CHARACTERS
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(group)]):
+        yield batch.slice(start, end - start)
+
+
+def _byte_characters() -> dict[int, str]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in plain]
+    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
+
 
-    def __missing__(self, word) -> int:
-        self[word] = code = len(self)
-        return code
+class _Pieces(dict):
+    """The ids of every piece asked for, as bytes."""
 
+    def __init__(self, model, dtype):
+        super().__init__()
+        self.model, self.code, self.characters = model, dtype.char, _byte_characters()
 
-def _words(text: str) -> list:
-    """A text's words: a string stands for itself after one space, a tuple for just its content."""
-    if not _LOOSE_SPACE.search(text):
-        words = text.split(" ")
-        words[0] = (words[0],)
-        return words
-    return [(p,) for p in _PIECE.findall(text)]
+    def __missing__(self, piece: str) -> bytes:
+        spelled = piece.encode("utf-8").decode("latin-1").translate(self.characters)
+        self[piece] = ids = array(self.code, [t.id for t in self.model.tokenize(spelled)]).tobytes()
+        return ids
 
 
 class Encoder:
-    """Encodes lists of texts as the tokenizer does; a special token's string in a text becomes that token."""
+    """Encodes batches of texts as the tokenizer does; a special token's string in a text becomes that token."""
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         parts = json.loads(spec)
-        split = parts.get("pre_tokenizer") or {}
-        self.by_word = split.get("type") == "ByteLevel" and not split.get("add_prefix_space") \
-            and split.get("use_regex", True) and parts.get("normalizer") is None \
-            and not any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in parts.get("added_tokens") or [])
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        #: Bytes that each id stands for; a byte-level token has one character a byte, an added one is plain text.
-        self.width = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)], np.int64)
-        for token in parts.get("added_tokens") or []:
-            self.width[token["id"]] = len(token["content"].encode())
         self.dtype = np.dtype("<u2") if size <= 1 << 16 else np.dtype("<u4")
-        self.forget()
+        self.special = [t["content"] for t in parts.get("added_tokens") or []]
+        self.pattern = self._pattern(parts)
+        self.pieces = _Pieces(self.tokenizer.model, self.dtype)
+
+    def _pattern(self, parts: dict):
+        """How the tokenizer cuts, if it cuts at every space; else None, and texts are encoded whole."""
+        split, norm = parts.get("pre_tokenizer") or {}, parts.get("normalizer")
+        self.joins_space = True  # a space belongs to the word after it; else white space is dropped
+        if any(t["lstrip"] or t["rstrip"] or t["single_word"] or regex.search(r"\s", t["content"])
+               for t in parts.get("added_tokens") or []):
+            return None
+        if split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and norm is None:
+            return regex.compile(_BYTE_LEVEL)
+        steps = split.get("pretokenizers") or []
+        if [s["type"] for s in steps] == ["Split", "ByteLevel"] and steps[0]["behavior"] == "Removed" and steps[0]["invert"] \
+                and not steps[1].get("use_regex", True) and not steps[1].get("add_prefix_space") \
+                and [n["type"] for n in (norm or {}).get("normalizers", [])] == ["NFC", "Replace", "Lowercase"] \
+                and norm["normalizers"][1] == {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}:
+            self.joins_space = False
+            return regex.compile(f"{steps[0]['pattern']['Regex']}| ")
+        return None
 
     def forget(self) -> None:
-        """Drop the words remembered so far."""
-        self.codes = _Codes()
-        self.ids = np.empty(0, self.dtype)
-        self.begin, self.size, self.uses = (np.empty(0, np.int64) for _ in range(3))  # of each word's ids
-
-    def _drop_rare(self) -> None:
-        """Keep the words seen more than once, or none if these are too many."""
-        keep = np.flatnonzero(self.uses > 1)
-        if len(keep) > _WORDS // 2:
-            return self.forget()
-        words, size = list(self.codes), self.size[keep]
-        ends = np.cumsum(size)
-        self.ids = self.ids[np.arange(size.sum()) + np.repeat(self.begin[keep] - ends + size, size)]
-        self.codes = _Codes((words[k], i) for i, k in enumerate(keep))
-        self.begin, self.size, self.uses = ends - size, size, np.zeros(len(keep), np.int64)
-
-    def _learn(self, words: list) -> None:
-        """Encode new words; those after a space are joined into long texts, which leaves their ids the same."""
-        spaced = np.array([type(w) is str for w in words], bool)
-        joins, alone = [w for w in words if type(w) is str], [w[0] for w in words if type(w) is tuple]
-        found = [np.array(e.ids, self.dtype) for e in self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
-        size = np.zeros(len(words), np.int64)
-        size[~spaced] = [len(f) for f in found]
-        lengths = np.fromiter((len(w.encode("utf-8", "replace")) + 1 for w in joins), np.int64, len(joins))
-        ends, counts, at = np.cumsum(lengths), [np.empty(0, np.int64)], 0
-        while at < len(joins):
-            before = ends[at] - lengths[at]
-            end = max(at + 1, int(np.searchsorted(ends, before + _SLICE)))
-            text = " " + " ".join(joins[at:end])
-            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
-            found.append(ids.astype(self.dtype))
-            counts.append(np.diff(np.searchsorted(np.cumsum(self.width[ids]), ends[at:end] - before) + 1, prepend=0))
-            at = end
-        size[spaced] = np.concatenate(counts)
-        order = np.concatenate([np.flatnonzero(~spaced), np.flatnonzero(spaced)])
-        begin = np.empty(len(words), np.int64)
-        begin[order] = len(self.ids) + np.cumsum(size[order]) - size[order]
-        self.ids = np.concatenate([self.ids, *found])
-        self.begin, self.size = np.concatenate([self.begin, begin]), np.concatenate([self.size, size])
-        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids in one array, and how many belong to each text."""
-        if not self.by_word:
+        """Drop the pieces remembered so far."""
+        self.pieces.clear()
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def _odd(self, text: str) -> bool:
+        """Whether only the tokenizer itself can be trusted to cut the text."""
+        return bool(_RARE.search(text) or any(s in text for s in self.special)
+                    or not self.joins_space and _INNER_SPACE.search(text))
+
+    def _head(self, text: str) -> bytes:
+        """The ids of a text's beginning, as bytes."""
+        if self._odd(text):
+            return self._whole(text)
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(text)))
+
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that each follow a space, in one array, and how many belong to each."""
+        text, odd = " " + " ".join(words), {}
+        if self._odd(text):
+            odd = {i: self._whole(" " + w) for i, w in enumerate(words) if self._odd(w)}
+            text = " " + " ".join("a" if i in odd else w for i, w in enumerate(words))
+        if not self.joins_space:
+            text = self.tokenizer.normalizer.normalize_str(text)
+            self.pieces[" "] = b""
+        pieces = self.pattern.findall(text)
+        found = list(map(self.pieces.__getitem__, pieces))
+        first = np.flatnonzero(np.fromiter((p[0] == " " for p in pieces), bool, len(pieces)))
+        for i, ids in odd.items():  # in place of the "a"
+            found[first[i]] = ids
+            if not self.joins_space:
+                found[first[i] + 1] = b""
+        sizes = np.add.reduceat(np.fromiter(map(len, found), np.int64, len(found)), first) // self.dtype.itemsize
+        return np.frombuffer(b"".join(found), self.dtype), sizes
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids in one array, and how many belong to each text.  There must be no NULL."""
+        if self.pattern is None:
             found = [np.array(e.ids, self.dtype) for e in
-                     self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                     self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
             return np.concatenate([np.empty(0, self.dtype), *found]), np.array([len(f) for f in found], np.int64)
-        if len(self.codes) > _WORDS:
-            self._drop_rare()
-        known = len(self.codes)
-        words = [_words(t) for t in texts]
-        codes = np.fromiter(map(self.codes.__getitem__, chain.from_iterable(words)), np.int64)
-        if len(self.codes) > known:
-            self._learn(list(islice(self.codes, known, None)))
-        self.uses += np.bincount(codes, minlength=len(self.uses))
-        begin, size = self.begin[codes], self.size[codes]
-        after = np.cumsum(size)
-        ids = self.ids[np.arange(size.sum()) + np.repeat(begin - after + size, size)]
-        ends = np.cumsum([len(w) for w in words])
-        return ids, np.diff(np.concatenate([[0], after])[ends], prepend=0)
+        if len(self.pieces) > _PIECES:
+            self.forget()
+        heads = [b""] * len(texts)
+        if self.joins_space:
+            # a text's first word follows no space; a text in which a space meets other white space is encoded in one go
+            cut = [(t, "", "") if _LOOSE_SPACE.search(t) else t.partition(" ") for t in texts.to_pylist()]
+            heads = [self._head(first) for first, _, _ in cut]
+            parts = pc.split_pattern(pa.array([rest if space else None for _, space, rest in cut], pa.string()), " ")
+        else:
+            parts = pc.ascii_split_whitespace(texts)
+        offsets = parts.offsets.to_numpy().astype(np.int64)
+        offsets -= offsets[0]
+        coded = parts.flatten().dictionary_encode()
+        codes = coded.indices.to_numpy()
+        distinct = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
+        words = pc.binary_join(distinct, " ")[0].as_py().split(" ")
+        ids, size = self._words([w or "a" for w in words])
+        begin = np.cumsum(size) - size
+        sizes = (size * np.fromiter(map(bool, words), bool, len(words)))[codes]
+        after = np.cumsum(sizes)
+        ids = ids[np.arange(sizes.sum()) + np.repeat(begin[codes] - after + sizes, sizes)]
+        ends = np.concatenate([[0], after])[offsets]
+        head = np.array([len(h) for h in heads], np.int64) // self.dtype.itemsize
+        ids = np.insert(ids, np.repeat(ends[:-1], head), np.frombuffer(b"".join(heads), self.dtype))
+        return ids, np.diff(ends) + head
