@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmerge.llm import contamination, language, licenses, mixing, neighbours, pseudonyms, quality, records, simhash, toxicity
+from dialmerge.llm import contamination, language, licenses, mixing, neighbours, pseudonyms, quality, records, resampling, simhash, toxicity
 from dialmerge.llm.common import cut_lineage, in_fold, table
 from dialmerge.session import scratch_dir
 
@@ -96,3 +96,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     rows = table(spark, tables_dir, "embeddings")
     return neighbours.nearest(rows, rows.where(F.col("vec_id") % 20 == 0), "vec_id", "embedding", 20)
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those likest the benchmark texts first: weights, scores and ranks of all."""
+    ranked = resampling.rank_by_importance(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
