@@ -8,7 +8,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmerge.llm import contamination, language, licenses, mixing, neighbours, pseudonyms, quality, records, resampling, simhash, toxicity
+from dialmerge.llm import contamination, language, licenses, mixing, neighbours, packing, pseudonyms, quality, records, resampling, simhash, toxicity
 from dialmerge.llm.common import cut_lineage, in_fold, table
 from dialmerge.session import scratch_dir
 
@@ -102,3 +102,10 @@ def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw a tenth of the documents, those likest the benchmark texts first: weights, scores and ranks of all."""
     ranked = resampling.rank_by_importance(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
     return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack the corpus into training sequences of 4,096 tokens; where every piece of a document lies."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.cut_documents(table(spark, tables_dir, "documents"), tokenizer, end_id=1)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
