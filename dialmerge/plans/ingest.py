@@ -70,6 +70,23 @@ class LoadResult:
     first_merge_seq: int | None
 
 
+def read_calls(spark: SparkSession, pending: DataFrame, zone: str = DEFAULT_ZONE,
+               ingested_at: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Every record of the pending files with its verdict and call columns, and the counts per file.
+
+    pending: file_id, path, bucket, object_name and seq.  Both results are saved.
+    """
+    head, rows = (save(part, "load-scan") for part in scan_exports(spark, pending.select("file_id", "path")))
+    files = head.join(pending.select("file_id", "bucket", "object_name", "seq"), "file_id")
+    recs = export_records(files, rows, file_columns=("bucket", "object_name", "seq"), keep_cells=True)
+    judged = save(judged_calls(recs, zone, ingested_at).join(
+        pending.select("file_id", "seq"), "file_id"), "load-records")
+    counts = fops.count_by_file(pending, judged.select("file_id", "good")).join(
+        pending.select("file_id", "seq", source_uri(F.col("bucket"), F.col("object_name")).alias("SourceFile")),
+        "file_id")
+    return judged, save(counts, "load-counts")
+
+
 def plan_load(spark: SparkSession, pending: DataFrame, staging: DataFrame, history: DataFrame,
               clean: DataFrame, zone: str = DEFAULT_ZONE, tol: int = DEFAULT_TOL,
               strict: bool = False, ingested_at: Column | None = None,
@@ -82,19 +99,8 @@ def plan_load(spark: SparkSession, pending: DataFrame, staging: DataFrame, histo
     False all files are reconciled as one batch (no file blocks another).
     """
     pending = save(pending, "load-pending")
-    head, rows = (save(part, "load-scan") for part in scan_exports(spark, pending.select("file_id", "path")))
-    unread = pending.join(head, "file_id", "left_anti").mapInArrow(_with_content, "path string").first()
-    if unread:
-        raise ValueError(f"{unread['path']} has content but no record could be read from it")
-    files = head.join(pending.select("file_id", "bucket", "object_name", "seq"), "file_id")
-    recs = export_records(files, rows, file_columns=("bucket", "object_name", "seq"), keep_cells=True)
-    judged = save(judged_calls(recs, zone, ingested_at).join(
-        pending.select("file_id", "seq"), "file_id"), "load-records")
+    judged, counts = read_calls(spark, pending, zone, ingested_at)
     staged = keep_good(judged).drop("good")
-    counts = fops.count_by_file(pending, judged.select("file_id", "good")).join(
-        pending.select("file_id", "seq", source_uri(F.col("bucket"), F.col("object_name")).alias("SourceFile")),
-        "file_id")
-    counts = save(counts, "load-counts")
     first = counts.where(F.col("good") > 0).agg(F.min("seq").alias("s")).collect()[0]["s"]
     extra = ["seq", "file_id", "row_no"]
     empty = staged.select(*CLEAN_COLUMNS, *extra).limit(0)
@@ -127,15 +133,6 @@ def _fs_path(path: str):
     return pafs.FileSystem.from_uri(re.sub(r"^file:/+", "/", path))
 
 
-def _with_content(batches):
-    """The paths of files that are not empty."""
-    import pyarrow as pa
-    for b in batches:
-        found = [(path, *_fs_path(path)) for path in b.column("path").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([path for path, fs, p in found if fs.get_file_info(p).size], pa.string())], ["path"])
-
-
 def _present(batches):
     """Per archive target: whether it exists before the copies start."""
     import pyarrow as pa

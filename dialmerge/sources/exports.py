@@ -211,8 +211,15 @@ def read_upload_texts(uploads: DataFrame) -> DataFrame:
 
 
 def same_path(path: Column) -> Column:
-    """One spelling of a local file URI ('file:///x' and 'file:/x' alike)."""
-    return F.regexp_replace(path, "^file:/+", "file:/")
+    """One spelling of a local file's path ('file:///x', 'file:/x' and '/x' alike)."""
+    return F.regexp_replace(path, "^file:/+", "/")
+
+
+def full_path(spark: SparkSession, path: Column) -> Column:
+    """The path with the store it lies in, where it names none: the default file system."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    default = jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(conf).toString().rstrip("/")
+    return F.when(path.startswith("/"), F.concat(F.lit(default), path)).otherwise(path)
 
 
 def decoded(uri: Column) -> Column:
@@ -220,6 +227,53 @@ def decoded(uri: Column) -> Column:
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def _lines_of_files(batches):
+    """The lines of whole files, cut at LF, in order; invalid bytes become U+FFFD as in Spark's text reader."""
+    import pyarrow as pa
+    import pyarrow.fs as pafs
+    for batch in batches:
+        for path in batch.column("path").to_pylist():
+            fs, name = pafs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+            at, rest = 0, b""
+            with fs.open_input_stream(name) as source:
+                while chunk := source.read(1 << 22):
+                    *lines, rest = (rest + chunk).split(b"\n")
+                    if lines:
+                        yield _numbered_lines(pa, path, at, lines)
+                        at += len(lines)
+            if rest:
+                yield _numbered_lines(pa, path, at, [rest])
+
+
+def _numbered_lines(pa, path, at, lines):
+    text = [line.decode("utf-8", "replace") for line in lines]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([path] * len(text)), pa.array(range(at, at + len(text)), pa.int64()), pa.array(text, pa.string())],
+        ["path", "_id", "line"])
+
+
+def hidden_name(path: Column) -> Column:
+    """Whether Spark's file readers pass over the path: its last part begins with '_' or '.'."""
+    return F.regexp_extract(path, "([^/]*)$", 1).rlike("^[_.]")
+
+
+def read_lines(spark: SparkSession, listing: DataFrame, paths: list[str]) -> DataFrame:
+    """path, _blk, _id and line of text files; _blk and _id order the lines of a file.
+
+    Files whose names Spark's readers take for hidden are streamed by one task each.
+    """
+    hidden = listing.where(hidden_name(F.col("path"))).select("path")
+    rest = [p for p in paths if p.rpartition("/")[2][:1] not in ("_", ".")]
+    lines = hidden.repartition(max(1, len(paths) - len(rest))).mapInArrow(_lines_of_files, "path string, _id long, line string").select(
+        "path", F.lit(0).cast("long").alias("_blk"), "_id", "line")
+    if rest:
+        shown = spark.read.option("lineSep", "\n").text([_GLOB.sub(r"\\\g<0>", p) for p in rest]).select(
+            decoded(F.col("_metadata.file_path")).alias("path"), F.col("_metadata.file_block_start").alias("_blk"),
+            F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+        lines = shown.unionByName(lines) if len(rest) < len(paths) else shown
+    return lines
+
+
 def scan_exports(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Read CSV exports, each under its own header.
 
@@ -241,12 +295,10 @@ def scan_exports(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, Da
         rows = files.select("file_id", F.lit(0).alias("row_no"),
                             F.lit(None).cast("array<string>").alias("cells"))
         return files, rows
-    lines = spark.read.option("lineSep", "\n").text([_GLOB.sub(r"\\\g<0>", p) for p in paths]).select(
-        decoded(F.col("_metadata.file_path")).alias("path"), F.col("_metadata.file_block_start").alias("_blk"),
-        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    lines = read_lines(spark, listing, paths)
     recs = csv_records(lines, "path", ["_blk", "_id"])
-    keyed = listing.select("file_id", same_path(F.col("path")).alias("_path"))
-    recs = recs.join(keyed, same_path(F.col("path")) == F.col("_path")).select(
+    keyed = listing.select("file_id", same_path(full_path(spark, F.col("path"))).alias("_path"))
+    recs = recs.join(keyed, same_path(full_path(spark, F.col("path"))) == F.col("_path")).select(
         "file_id", "record", "cells")
     files = recs.where(F.col("record") == 1).select("file_id", F.col("cells").alias("header"))
     rows = recs.where(F.col("record") > 1).select(

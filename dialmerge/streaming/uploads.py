@@ -48,7 +48,7 @@ def arrived(batch: DataFrame, input_dir: str, bucket: str) -> DataFrame:
 
     input_dir is the bucket's root.  A file changed under its old name is a new upload.
     """
-    root = same_path(F.lit(input_dir if ":/" in input_dir else f"file:{input_dir}"))
+    root = same_path(F.lit(input_dir))
     name = F.ltrim(F.substr(same_path(F.col("path")), F.length(root) + 1), F.lit("/"))
     return batch.select(F.xxhash64("path", "modificationTime", "length").alias("file_id"), "path",
                         F.lit(bucket).alias("bucket"), name.alias("object_name"),
