@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dialmerge.functions.text import BOM, clean_header_name
+from dialmerge.session import save
 
 # Cleaned header names that feed a call field; every other column only rides in _raw.
 MAPPED_FIELDS = [
@@ -281,7 +282,8 @@ def scan_exports(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, Da
     Returns (files, rows): files holds file_id and header (the first record's
     cells, a leading BOM dropped), rows holds file_id, row_no (1-based record
     number after the header, empty records counted) and cells, for every
-    record after the header; an empty record has no cells.
+    record after the header; an empty record has no cells.  Both come from one
+    saved pass over the files.
 
     Lines are read in file order and put together to records (see
     csv_records).  Cell counts may differ by record, so no shared
@@ -300,6 +302,7 @@ def scan_exports(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, Da
     keyed = listing.select("file_id", same_path(full_path(spark, F.col("path"))).alias("_path"))
     recs = recs.join(keyed, same_path(full_path(spark, F.col("path"))) == F.col("_path")).select(
         "file_id", "record", "cells")
+    recs = save(recs, "csv-records")
     files = recs.where(F.col("record") == 1).select("file_id", F.col("cells").alias("header"))
     rows = recs.where(F.col("record") > 1).select(
         "file_id", (F.col("record") - 1).cast("int").alias("row_no"), "cells")
