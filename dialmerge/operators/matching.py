@@ -22,6 +22,7 @@ band touches, so every pair meets exactly once.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from dialmerge.functions.keys import fold_key
+from dialmerge.functions.times import utc_date_text
 from dialmerge.schemas import CLEAN_COLUMNS, MATCH_KEYS
 
 K_COLS = ["k_phone", "k_lead", "k_list", "k_disposition"]
@@ -218,3 +220,29 @@ def inserted_by_tolerance(staged: DataFrame, history: DataFrame, clean: DataFram
     agg = counted.agg(*sums)
     return agg.select(F.inline(F.array(*[
         F.struct(F.lit(t).cast("int").alias("tol"), F.col(f"`{t}`").alias("inserted")) for t in tols])))
+
+
+def touched_days(calls: DataFrame, tol: int = DEFAULT_TOL) -> list[str]:
+    """The UTC days that hold a time within tol seconds of any call; as many as the calendar has at most."""
+    margin = F.make_dt_interval(secs=F.lit(tol + 1))
+    ends = F.array(utc_date_text(F.col("Date") - margin), utc_date_text(F.col("Date") + margin))
+    return [r.day for r in calls.where("Date IS NOT NULL").select(F.explode(ends).alias("day")).distinct().collect()]
+
+
+def call_day(date: Column) -> Column:
+    """The UTC day of a call time, by which tables of calls are parted; 'none' without a time."""
+    return F.coalesce(utc_date_text(date), F.lit("none"))
+
+
+def within_days(calls: DataFrame, days: list[str]) -> DataFrame:
+    """Only the calls that may match others of the given days, as filters that reach the table's scan.
+
+    A table parted by call_day is read for these days alone, any other one by
+    bounds on Date.
+    """
+    if not days:
+        return calls.limit(0)
+    if "call_day" in calls.columns:
+        return calls.where(F.col("call_day").isin(days))
+    first, last = (dt.datetime.fromisoformat(d).replace(tzinfo=dt.timezone.utc) for d in (min(days), max(days)))
+    return calls.where((F.col("Date") >= F.lit(first)) & (F.col("Date") < F.lit(last + dt.timedelta(days=1))))

@@ -14,6 +14,11 @@ band pass, and ordered by ``insert_in_batch_order``, which reproduces the
 file-by-file outcome (a file's inserts block later files' calls; calls of one
 file never block each other).  Each table gets one append per run.
 
+A load merges only what no load has merged before: calls staged earlier can't
+be new later, as clean only grows.  Clean is parted by the calls' UTC day, and a
+load reads the days its calls touch.  Only one run may use the tables at a time;
+plans.parallel is for loads that run side by side.
+
 Restarts are safe: a file joins the ledger only after its calls reached
 clean, and staged calls already in clean match themselves, so a rerun after
 a failure inserts nothing twice.
@@ -23,13 +28,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dialmerge.operators import files as fops
-from dialmerge.operators.matching import DEFAULT_TOL, merge_staging
+from dialmerge.operators.matching import DEFAULT_TOL, call_day, merge_staging, touched_days, within_days
 from dialmerge.operators.normalize import DEFAULT_ZONE, judged_calls, keep_good
 from dialmerge.operators.ordered import insert_in_batch_order
 from dialmerge.schemas import (CLEAN_COLUMNS, CLEAN_SCHEMA, LEDGER_SCHEMA,
@@ -47,6 +52,11 @@ class LoadTables:
     ledger: str
     archive: str | None = None
 
+    @property
+    def merged(self) -> str:
+        """Which of staging's data files are merged already."""
+        return f"{self.staging.rstrip('/')}-merged"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -55,12 +65,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema, merge_schema: bool = False) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if path_exists(spark, path):
-        return spark.read.option("mergeSchema", merge_schema).parquet(path)
+        return spark.read.parquet(path)
     return spark.createDataFrame([], schema)
 
 
+def unmerged_staging(spark: SparkSession, tables: LoadTables) -> tuple[DataFrame, list[str]]:
+    """Staged calls that no load has merged yet, and the data files that hold them."""
+    files = set(read_or_empty(spark, tables.staging, STAGING_SCHEMA).inputFiles())
+    files -= {r.file for r in read_or_empty(spark, tables.merged, "file string").collect()}
+    if not files:
+        return spark.createDataFrame([], STAGING_SCHEMA), []
+    return spark.read.option("mergeSchema", True).schema(STAGING_SCHEMA).parquet(*sorted(files)), sorted(files)
+
+
+def append_calls(calls: DataFrame, table: str) -> None:
+    """Append to the clean table, parted by call day unless it is an older table that isn't."""
+    spark = calls.sparkSession
+    if path_exists(spark, table) and "call_day" not in spark.read.parquet(table).columns:
+        calls.write.mode("append").parquet(table)
+        return
+    calls.withColumn("call_day", call_day(F.col("Date"))).repartition("call_day").write.mode("append").partitionBy(
+        "call_day").parquet(table)
+
+
 @dataclass
 class LoadResult:
     inserted: DataFrame      # calls appended to clean: clean columns, seq, file_id, row_no
@@ -68,6 +97,7 @@ class LoadResult:
     counts: DataFrame        # file_id, seq, SourceFile, total, good, bad
     pending: DataFrame       # the pending uploads as loaded
     first_merge_seq: int | None
+    merged_files: list[str] = field(default_factory=list)  # of staging, merged by this load
 
 
 def read_calls(spark: SparkSession, pending: DataFrame, zone: str = DEFAULT_ZONE,
@@ -112,7 +142,8 @@ def plan_load(spark: SparkSession, pending: DataFrame, staging: DataFrame, histo
                             F.lit(None).cast("int").alias("row_no")).unionByName(
         staged.select(*STAGING_COLUMNS, (F.col("seq") if ordered else batch).alias("seq"),
                       "file_id", "row_no"))
-    merged = merge_staging(source, history, clean, tol, strict=strict, keep=CLEAN_COLUMNS + extra)
+    days = touched_days(source, tol)
+    merged = merge_staging(source, within_days(history, days), within_days(clean, days), tol, strict=strict, keep=CLEAN_COLUMNS + extra)
     inserted = insert_in_batch_order(merged, "seq", tol) if ordered else merged
     return LoadResult(save(inserted, "load-inserted"), staged, counts, pending, first)
 
@@ -221,14 +252,20 @@ def commit_load(spark: SparkSession, result: LoadResult, tables: LoadTables,
     merged = result.first_merge_seq is not None
     for step in steps:
         if step == "clean" and merged:
-            result.inserted.select(*CLEAN_COLUMNS).write.mode("append").parquet(tables.clean)
+            append_calls(result.inserted.select(*CLEAN_COLUMNS), tables.clean)
         elif step == "staging" and merged:
+            _, before = unmerged_staging(spark, tables)
             result.staged.select(*STAGING_COLUMNS).write.mode("append").parquet(tables.staging)
+            _, after = unmerged_staging(spark, tables)
+            result.merged_files += sorted(set(after) - set(before))
         elif step == "audit":
             audit_rows(result.counts).write.mode("append").parquet(tables.audit)
         elif step == "ledger":
             result.pending.select("file_id", "object_name", "uploaded_at",
                                   stamp.alias("processed_at")).write.mode("append").parquet(tables.ledger)
+            if result.merged_files:
+                spark.createDataFrame([(f,) for f in result.merged_files], "file string").coalesce(1).write.mode(
+                    "append").parquet(tables.merged)
         elif step == "archive" and tables.archive:
             archive_files(spark, result.pending, tables.archive)
 
@@ -239,9 +276,12 @@ def plan_pending(spark: SparkSession, listing: DataFrame, history: DataFrame, ta
     """Plan the load of listing's uploads that are under the prefix and not in the ledger."""
     ledger = read_or_empty(spark, tables.ledger, LEDGER_SCHEMA)
     pending = fops.pending_files(listing, ledger, prefix)
-    staging = read_or_empty(spark, tables.staging, STAGING_SCHEMA, merge_schema=True)
+    staging, files = unmerged_staging(spark, tables)
     clean = read_or_empty(spark, tables.clean, CLEAN_SCHEMA)
-    return plan_load(spark, pending, staging, history, clean, zone, tol, strict, ingested_at)
+    result = plan_load(spark, pending, staging, history, clean, zone, tol, strict, ingested_at)
+    if result.first_merge_seq is not None:
+        result.merged_files = files
+    return result
 
 
 def ingest_exports(spark: SparkSession, listing: DataFrame, history: DataFrame, tables: LoadTables,

@@ -20,7 +20,6 @@ Tickets are handed out by one process.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import time
 import uuid
@@ -32,8 +31,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dialmerge.functions.times import utc_date_text
-from dialmerge.operators.matching import DEFAULT_TOL, merge_new_calls, merge_staging
+from dialmerge.operators.matching import DEFAULT_TOL, call_day, merge_new_calls, merge_staging, touched_days, within_days
 from dialmerge.operators.normalize import DEFAULT_ZONE, keep_good
 from dialmerge.plans.ingest import audit_rows, read_calls
 from dialmerge.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, STAGING_COLUMNS
@@ -91,8 +89,7 @@ class LoadStore:
             return
         aside = f"aside/{uuid.uuid4().hex}"
         if table == "clean":
-            day = F.coalesce(utc_date_text(F.col("Date")), F.lit("none"))
-            rows.withColumn("call_day", day).repartition("call_day").write.partitionBy("call_day").parquet(f"{self.root}/{aside}")
+            rows.withColumn("call_day", call_day(F.col("Date"))).repartition("call_day").write.partitionBy("call_day").parquet(f"{self.root}/{aside}")
         else:
             rows.write.parquet(f"{self.root}/{aside}")
         self._files.mkdirs(target.getParent())
@@ -100,29 +97,14 @@ class LoadStore:
         context = self._hadoop.FileContext.getFileContext(target.toUri(), self._conf)
         context.rename(self._path(aside), target, self.spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0))
 
-    def clean(self, after: int = -1, upto: int | None = None, days: Iterable[str] | None = None) -> DataFrame:
+    def clean(self, after: int = -1, upto: int | None = None, days: list[str] | None = None) -> DataFrame:
         """Clean calls of the loads after one ticket and up to another, of all or the given days."""
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_SCHEMA) + ", load bigint, call_day string"
         self._files.mkdirs(self._path("clean"))
         found = self.spark.read.schema(schema).parquet(f"{self.root}/clean").where(F.col("load") > after)
         if upto is not None:
             found = found.where(F.col("load") <= upto)
-        return found if days is None else found.where(F.col("call_day").isin(list(days)))
-
-
-def touched_days(calls: DataFrame, tol: int = DEFAULT_TOL) -> list[str]:
-    """The UTC days that hold a time within tol seconds of any call; as many as the calendar has at most."""
-    margin = F.make_dt_interval(secs=F.lit(tol + 1))
-    ends = F.array(utc_date_text(F.col("Date") - margin), utc_date_text(F.col("Date") + margin))
-    return [r.day for r in calls.where("Date IS NOT NULL").select(F.explode(ends).alias("day")).distinct().collect()]
-
-
-def within_days(calls: DataFrame, days: list[str]) -> DataFrame:
-    """Calls from the first to the last of the days, as bounds on Date that reach the table's scan."""
-    if not days:
-        return calls.limit(0)
-    first, last = (dt.datetime.fromisoformat(d).replace(tzinfo=dt.timezone.utc) for d in (min(days), max(days)))
-    return calls.where((F.col("Date") >= F.lit(first)) & (F.col("Date") < F.lit(last + dt.timedelta(days=1))))
+        return found if days is None else within_days(found, days)
 
 
 def commit_calls(store: LoadStore, ticket: int, calls: DataFrame, history: DataFrame, tol: int = DEFAULT_TOL,
