@@ -10,6 +10,8 @@ from dialmerge.functions.keys import dedup_key, fold_key, row_hash
 from dialmerge.functions.times import utc_date_text
 from dialmerge.operators import chains
 from dialmerge.operators import matching as M
+from dialmerge.plans.corrections import retime_calls
+from dialmerge.plans.ingest import append_calls
 from dialmerge.session import scratch_dir
 from dialmerge.schemas import CLEAN_COLUMNS, MATCH_KEYS
 from dialmerge.sources.exports import read_table
@@ -207,23 +209,22 @@ def approx_callers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_raw_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per member of each staged row's raw JSON record (list members per element)."""
     st = _t(spark, tables_dir, "staged_calls").select("SourceFile", "RowHash", "_raw")
-    v = st.withColumn("_v", F.try_parse_json("_raw"))
-    obj = v.where(F.schema_of_variant("_v").startswith("OBJECT"))
-    members = obj.select("SourceFile", "RowHash",
-                         F.from_json(F.to_json("_v"), "map<string,string>").alias("_m"),
-                         "_v")
-    ex = members.select("SourceFile", "RowHash", "_v", F.explode("_m").alias("field", "_s"))
-    path = F.concat(F.lit("$['"), F.regexp_replace("field", "'", "\\\\'"), F.lit("']"))
-    is_list = F.col("_s").startswith("[")
-    item = F.expr("try_variant_get(_v, concat('$[', '\\'', replace(field, '\\'', '\\\\\\''), '\\']'), 'array<string>')")
-    listed = F.when(is_list, item)
-    out = ex.withColumn("_list", listed)
-    single = out.where(F.col("_list").isNull()).select(
-        "SourceFile", "RowHash", "field", F.lit(None).cast("int").alias("pos"), F.col("_s").alias("value"))
-    multi = out.where(F.col("_list").isNotNull()).select(
-        "SourceFile", "RowHash", "field", F.posexplode("_list").alias("_i", "value")).select(
-        "SourceFile", "RowHash", "field", (F.col("_i") + 1).cast("int").alias("pos"), "value")
-    return single.unionByName(multi)
+    whole = st.where(F.schema_of_variant(F.try_parse_json("_raw")).startswith("OBJECT"))
+    members = whole.select("SourceFile", "RowHash", F.explode(F.from_json("_raw", "map<string,variant>")).alias("field", "_v"))
+    # a cell that merely looks like a list is a string and stays one
+    is_list = F.schema_of_variant("_v").startswith("ARRAY")
+    items = F.when(is_list, F.transform(F.try_variant_get("_v", "$", "array<string>"),
+                                        lambda v, i: F.struct((i + 1).cast("int").alias("pos"), v.alias("value"))))
+    one = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.try_variant_get("_v", "$", "string").alias("value")))
+    return members.select("SourceFile", "RowHash", "field", F.inline(F.coalesce(items, one)))
+
+
+def retime_default_zone_calls(spark: SparkSession, tables_dir: str, zone: str = "America/Denver",
+                              out: str | None = None) -> DataFrame:
+    """The clean table with calls timed by the default offset timed by a named zone; written as a new table."""
+    out = out or scratch_dir(spark, "retimed")
+    append_calls(retime_calls(_t(spark, tables_dir, "clean_calls"), zone), out)
+    return spark.read.parquet(out).select(*CLEAN_COLUMNS)
 
 
 def call_chains(spark: SparkSession, tables_dir: str, tol: int = M.DEFAULT_TOL) -> DataFrame:
