@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dialmerge.functions.times import utc_date_text
 from dialmerge.schemas import NDJSON_COLUMNS, STAGING_SCHEMA
 from dialmerge.session import scratch_dir
+from dialmerge.sources.exports import read_lines
 
 NDJSON_PREFIX = "tmp/normalized/"
 
@@ -51,13 +52,15 @@ def write_ndjson(calls: DataFrame, root: str, prefix: str = NDJSON_PREFIX) -> Da
         rfc3339_utc(F.col("Date")).alias("Date") if c == "Date" else F.col(c) for c in NDJSON_COLUMNS])
     tmp = scratch_dir(spark, "ndjson")
     (out.repartition("_key").sortWithinPartitions("_key", "row_no").drop("row_no")
-     .write.partitionBy("_key").option("ignoreNullFields", False).json(tmp))
-    keys = keep.select("object_name", F.sha2(F.col("object_name"), 256).alias("_key")).distinct().collect()
+     .write.partitionBy("_key").option("ignoreNullFields", False).option("maxRecordsPerFile", 0).json(tmp))
+    counts = spark.read.text(tmp).groupBy("_key").agg(F.count(F.lit(1)).alias("lines"))
+    names = keep.select("object_name", F.sha2(F.col("object_name"), 256).alias("_key")).distinct()
+    objects = names.join(counts, "_key").collect()
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     Path = jvm.org.apache.hadoop.fs.Path
     base = root.rstrip("/")
-    for r in keys:
+    for r in objects:
         folder = Path(f"{tmp}/_key={r['_key']}")
         fs = folder.getFileSystem(conf)
         parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
@@ -66,14 +69,8 @@ def write_ndjson(calls: DataFrame, root: str, prefix: str = NDJSON_PREFIX) -> Da
         if fs.exists(dst):
             raise FileExistsError(f"{dst} exists; write NDJSON objects under a new root")
         fs.rename(parts[0], dst)
-    paths = [f"{base}/{prefix}{r['object_name']}.ndjson" for r in keys]
-    if not paths:
-        return spark.createDataFrame([], "ndjson_path string, lines bigint")
-    n = len(base) + 1
-    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("p"))
-    return lines.groupBy("p").agg(F.count(F.lit(1)).alias("lines")).select(
-        F.regexp_extract("p", r"(" + prefix.replace("/", r"\/") + r".*)$", 1).alias("ndjson_path"),
-        "lines")
+    return spark.createDataFrame([(f"{prefix}{r['object_name']}.ndjson", r["lines"]) for r in objects],
+                                 "ndjson_path string, lines bigint")
 
 
 def load_staging(spark: SparkSession, paths: list[str], staging: str) -> DataFrame:
@@ -82,12 +79,12 @@ def load_staging(spark: SparkSession, paths: list[str], staging: str) -> DataFra
     Known fields take the staging types; unknown fields are kept as text
     columns and added to the table's schema.
     """
-    recs = spark.read.option("primitivesAsString", True).json(paths)
+    lines = read_lines(spark, spark.createDataFrame([(p,) for p in paths], "path string"), paths)
+    recs = lines.select(F.from_json("line", "map<string,string>").alias("fields"))
+    found = {r.name for r in recs.select(F.explode(F.map_keys("fields")).alias("name")).distinct().collect()}
     types = {f.name: f.dataType for f in STAGING_SCHEMA.fields}
-    known = [c for c in types if c in recs.columns]
-    added = [c for c in recs.columns if c not in types]
-    cols = [F.col(f"`{c}`").cast(types[c]).alias(c) for c in known] + [F.col(f"`{c}`") for c in added]
-    recs.select(*cols).write.mode("append").parquet(staging)
+    names = [c for c in types if c in found] + sorted(found - set(types))
+    recs.select(*(F.col("fields")[c].cast(types.get(c, "string")).alias(c) for c in names)).write.mode("append").parquet(staging)
     table = spark.read.option("mergeSchema", True).parquet(staging)
     order = [c for c in types if c in table.columns] + [c for c in table.columns if c not in types]
     return table.select(*[F.col(f"`{c}`") for c in order])
