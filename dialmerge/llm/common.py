@@ -27,6 +27,11 @@ def in_fold(key: str, folds: int, fold: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds == fold
 
 
+def _hash_bound(share: float) -> int:
+    """The 64-bit hash up to which the given share of all hashes lies, however small it is."""
+    return int(share * (1 << 64)) - (1 << 63) - 1 if share < 1 else (1 << 63) - 1
+
+
 def sample_classes(rows: DataFrame, label: str, key: str, per_class: int) -> tuple[DataFrame, dict]:
     """About per_class rows of each label, chosen by a hash of key, and each label's weight.
 
@@ -38,8 +43,7 @@ def sample_classes(rows: DataFrame, label: str, key: str, per_class: int) -> tup
     share = {k: min(1.0, per_class / n) for k, n in counts.items()}
     keep = F.lit(False)
     for k, s in share.items():
-        keep = F.when(F.col(label) == k, F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 20)) < int(s * (1 << 20))) \
-            .otherwise(keep)
+        keep = F.when(F.col(label) == k, F.xxhash64(F.lit("sample"), key) <= _hash_bound(s)).otherwise(keep)
     return rows.where(keep), {k: 1 / s for k, s in share.items()}
 
 
