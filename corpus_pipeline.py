@@ -5,12 +5,13 @@ saves every stage's result as Parquet in the shared checkpoint folder and
 reads it again for the next, so a lost executor repeats one stage at most.
 
 Empty tables pass through every stage.  Columns beside those of the documents
-table are carried along up to the last stage.
+table are carried along up to the last stage, whatever their names.
 """
 
 from __future__ import annotations
 
 import os
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,20 @@ from dialmerge.llm.common import table
 from dialmerge.session import scratch_dir
 
 
+COLUMNS = ("doc_id", "text", "lang", "source")  # those that the stages use
+
+
+def keeps_columns(stage):
+    """Put columns that a stage doesn't use under other names meanwhile, so that no working column replaces one."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        names = {c: c if c in COLUMNS else f"_own{i}" for i, c in enumerate(docs.columns)}
+        aside = docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items()))
+        return stage(spark, aside, tables_dir).select(*(F.col(n).alias(c) for c, n in names.items()))
+    return run_stage
+
+
+@keeps_columns
 def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are in no language: NULL texts and texts without a letter."""
     profiles = language.fit_profiles(docs, "text", "lang", "doc_id")
@@ -29,6 +44,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
     return found.where(~unknown).select(*docs.columns) if profiles else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
+@keeps_columns
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of every group of near copies.
 
@@ -43,17 +59,19 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
     return keyed.join(first, "_key", "left_semi").withColumn("_place", place).where("_place = 1").select(*docs.columns)
 
 
+@keeps_columns
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark text."""
     found = contamination.find_overlaps(docs, table(spark, tables_dir, "benchmark"))
     return found.where(F.size("overlaps") == 0).select(*docs.columns)
 
 
+@keeps_columns
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take sources by weights 1, 2 and 3 in turn; a document taken twice becomes two rows."""
     sized = docs.withColumn("_words", mixing.word_count("text"))
     mixed = mixing.mix_sources(sized, "doc_id", "source", "_words", mixing.cycling_weights(docs, "source"))
-    return mixed.where("copies > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies"))).drop("col")
+    return mixed.where("copies > 0").select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
