@@ -31,6 +31,7 @@ from dialmerge.llm.crc32c import crc32c, masked
 from dialmerge.llm.tokens import encoder, load_spec, portions
 
 HEAD, TAIL = 12, 4
+_FRAMED = 1 << 18  # ids framed at a time, or one longer sequence
 
 
 def _frame(ids: np.ndarray, counts: np.ndarray) -> tuple[bytes, np.ndarray]:
@@ -48,6 +49,14 @@ def _frame(ids: np.ndarray, counts: np.ndarray) -> tuple[bytes, np.ndarray]:
     return out.tobytes(), lengths
 
 
+def _frames(ids: np.ndarray, counts: np.ndarray):
+    """_frame for a limited number of ids at a time, as it needs several times their memory."""
+    ends = np.cumsum(counts)
+    starts = np.flatnonzero(np.diff(ends // _FRAMED, prepend=-1))
+    for first, last in zip(starts, [*starts[1:], len(counts)]):
+        yield _frame(ids[ends[first] - counts[first]:ends[last - 1]], counts[first:last])
+
+
 def write_records(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id", text: str = "text",
                   end_id: int = 0) -> DataFrame:
     """Encode every text, write record files in ascending key order, and return the saved index.
@@ -80,14 +89,17 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_
                     ids, counts = encode.encode(part["text"])
                     ids = np.insert(ids, np.cumsum(counts), end_id)
                     counts = counts + 1
-                    framed, lengths = _frame(ids, counts)
-                    sink.write(framed)
+                    lengths = []
+                    for framed, sizes in _frames(ids, counts):
+                        sink.write(framed)
+                        lengths.append(sizes)
+                    lengths = np.concatenate(lengths)
                     yield pa.RecordBatch.from_pydict({
                         "key": part["key"], "shard": pa.array(np.full(len(counts), shard, np.int32)),
                         "file": [name] * len(counts), "length": lengths, "n_tokens": counts,
                         "offset": offset + np.cumsum(lengths) - lengths, "before": count + np.cumsum(counts) - counts,
                         "id_bytes": pa.array(np.full(len(counts), ids.itemsize, np.int32))})
-                    offset, count = offset + len(framed), count + int(counts.sum())
+                    offset, count = offset + int(lengths.sum()), count + int(counts.sum())
         finally:
             if sink is not None:
                 sink.close()

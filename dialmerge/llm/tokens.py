@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-_PIECES = 1 << 20      # pieces a worker remembers before it starts afresh
+_PIECES = 1 << 19      # pieces a worker remembers before it starts afresh
 _CHARACTERS = 1 << 22  # of text encoded at a time
 #: How byte-level tokenizers cut: endings, then words, numbers and signs with a space before them, then white space.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
