@@ -10,7 +10,7 @@ from dialmerge.functions.keys import dedup_key, fold_key, row_hash
 from dialmerge.functions.times import utc_date_text
 from dialmerge.operators import chains
 from dialmerge.operators import matching as M
-from dialmerge.plans.corrections import retime_calls
+from dialmerge.plans.corrections import rebuild_staging, retime_calls
 from dialmerge.plans.ingest import append_calls
 from dialmerge.session import scratch_dir
 from dialmerge.schemas import CLEAN_COLUMNS, MATCH_KEYS
@@ -227,6 +227,16 @@ def retime_default_zone_calls(spark: SparkSession, tables_dir: str, zone: str =
     return spark.read.parquet(out).select(*CLEAN_COLUMNS)
 
 
+def rebuild_staging_from_raw(spark: SparkSession, tables_dir: str, out: str | None = None,
+                             quarantine: str | None = None) -> DataFrame:
+    """Staging derived anew from the raw record kept with each call, written as a new table.
+
+    Rows that give no call go to a quarantine table.
+    """
+    return rebuild_staging(_t(spark, tables_dir, "staged_calls"), out or scratch_dir(spark, "rebuilt-staging"),
+                           quarantine or scratch_dir(spark, "staging-quarantine"))
+
+
 def call_chains(spark: SparkSession, tables_dir: str, tol: int = M.DEFAULT_TOL) -> DataFrame:
     """Chains of clean calls of one identity whose successive calls lie within tol."""
     return chains.call_chains(_t(spark, tables_dir, "clean_calls"), tol)

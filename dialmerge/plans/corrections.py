@@ -1,7 +1,8 @@
-"""Corrections of calls that are already loaded: an export taken back, a clock that ran in another zone.
+"""Corrections of calls that are already loaded: an export taken back, a clock that
+ran in another zone, staging derived anew from its raw records.
 
-Both write the corrected table to a new folder and leave the old one as it is;
-swapping them is up to the caller.
+Each writes the corrected table to a new folder and leaves the old one as it
+is; swapping them is up to the caller.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 
 from dialmerge.functions.times import resolve_zone, to_utc, with_local_time
 from dialmerge.operators.matching import DEFAULT_TOL, band_counts, merge_staging, touched_days, within_days
-from dialmerge.operators.normalize import DEFAULT_ZONE, add_fingerprint
+from dialmerge.operators.normalize import DEFAULT_ZONE, add_fingerprint, call_fields
 from dialmerge.plans.ingest import append_calls
-from dialmerge.schemas import CLEAN_COLUMNS, MATCH_KEYS, STAGING_COLUMNS
+from dialmerge.schemas import CLEAN_COLUMNS, CONSTANT_NULL_COLUMNS, MATCH_KEYS, STAGING_COLUMNS
 from dialmerge.session import save
+from dialmerge.sources.exports import fields_of_raw
 
 
 @dataclass
@@ -74,3 +76,28 @@ def retime_calls(calls: DataFrame, zone: str, old_label: str = DEFAULT_ZONE) ->
     new = {"Date": F.col("Date"), "SourceTimezone": F.lit(rule.label), "DedupKey": F.col("DedupKey"), "RowHash": F.col("RowHash")}
     return fresh.select(*(F.when(F.col("_again"), new[c]).otherwise(F.col("_old")[c]).alias(c) if c in new else F.col("_old")[c].alias(c)
                           for c in calls.columns))
+
+
+def rederived_calls(staging: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Every staged row with the call columns its raw record gives, the row as it was (staged) and good.
+
+    Only SourceFile, IngestedAt and _raw are taken from the row.  good says
+    whether _raw is a JSON object with a call date that reads.  A field that
+    the record lacks is NULL, whatever the row held.
+    """
+    kept = ["SourceFile", "IngestedAt", "_raw"]
+    records = staging.select(F.struct(*staging.columns).alias("staged"), *kept,
+                             *(cell.alias(field) for field, cell in fields_of_raw(F.col("_raw")).items()))
+    calls = add_fingerprint(call_fields(records, zone)).withColumns({c: F.lit(None).cast("string") for c in CONSTANT_NULL_COLUMNS})
+    return calls.select("staged", "good", *STAGING_COLUMNS)
+
+
+def rebuild_staging(staging: DataFrame, new_staging: str, quarantine: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Write staging anew from its raw records; return the new table.
+
+    Rows whose raw record gives no call are written to the quarantine table as they were.
+    """
+    calls = rederived_calls(staging, zone)
+    calls.where("good").select(*STAGING_COLUMNS).write.parquet(new_staging)
+    calls.where("not good").select("staged.*").write.parquet(quarantine)
+    return staging.sparkSession.read.parquet(new_staging)

@@ -28,6 +28,7 @@ MAPPED_FIELDS = [
 LEAD_FIELDS = ["lead_id", "vendor_lead_code", "leadid"]
 
 DEFAULT_PREFIX = "call-exports/"
+BLOCK_LINES = 1 << 17  # lines that one task puts together, where the reader doesn't cut a text itself
 _GLOB = re.compile(r"[\\*?\[\]{}]")  # characters that a reader takes for patterns
 
 
@@ -142,6 +143,18 @@ def raw_json(cells: Column, header: Column) -> Column:
     return raw_json_of(cells, raw_keys(header))
 
 
+def fields_of_raw(raw: Column) -> dict[str, Column]:
+    """Each mapped field's cell in a record kept as a JSON object of header to cell.
+
+    The members in written order are the record's own header, so the last
+    member whose cleaned name is the field supplies it.  All are NULL if the
+    text isn't a JSON object.
+    """
+    members = F.from_json(raw, "map<string,string>", {"allowSingleQuotes": "false"})
+    names, cells = header_names(F.map_keys(members)), F.map_values(members)
+    return {f: cell_at(cells, last_position(names, f)) for f in MAPPED_FIELDS}
+
+
 # CSV text as dialers write it.  Spaces before a cell are skipped.  A cell that then
 # begins with a quote runs to the closing quote (two quotes mean one) and takes the
 # text after it as it is; in any other cell quotes are plain text.  Possessive
@@ -164,34 +177,59 @@ def split_csv_record(raw: Column) -> Column:
     return F.transform(cells, unquote)
 
 
-def csv_records(lines: DataFrame, key: str, order: list[str]) -> DataFrame:
+def _state(effect: Column, start) -> Column:
+    """The quote state (1: inside quotes) that an effect turns the state start into."""
+    return F.when(effect.isin(0, 3), effect % 2).otherwise((effect - 1 + start) % 2)
+
+
+def _chained(rows: DataFrame, within: list[str], order: list[str]) -> DataFrame:
+    """Add _n, the row's place, and _chain, the joint effect of all rows up to it."""
+    w = Window.partitionBy(*within).orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select("*", F.row_number().over(w).alias("_n"), F.count_if(F.col("_effect") == 2).over(upto).alias("_turns"))
+    fixed = F.when(F.col("_effect").isin(0, 3), F.struct("_n", "_turns", (F.col("_effect") % 2).alias("state")))
+    rows = rows.select("*", F.max(fixed).over(upto).alias("_fixed"))  # the last row that sets the state
+    turned = F.col("_turns") - F.coalesce("_fixed._turns", F.lit(0))
+    chain = F.when(F.col("_fixed").isNull(), 1 + turned % 2).otherwise(3 * ((F.col("_fixed.state") + turned) % 2))
+    return rows.withColumn("_chain", chain.cast("int")).drop("_turns", "_fixed")
+
+
+def csv_records(lines: DataFrame, key: str, block: str, order: str) -> DataFrame:
     """Put the lines of CSV texts together to records: key, record (from 1), cells.
 
-    lines: key, the columns of order and line, a text cut at LF only.  A line
-    break inside quotes belongs to its cell; the CR of a CRLF that ends a
-    record does not.  An empty record has no cells.
+    lines: key, block, order and line, a text cut at LF only.  Blocks, and the
+    lines within each, follow one another by these columns.  A line break
+    inside quotes belongs to its cell; the CR of a CRLF that ends a record does
+    not.  An empty record has no cells.
 
     Whether a line ends inside quotes depends on whether it begins there.  So
     every line says what it does to either state - set it, keep it or turn it
-    over - and running sums over the lines chain these effects.
+    over - and such effects chain.  Each block is worked on by itself: it tells
+    its joint effect and how many records begin in it for either state at its
+    start.  Chaining the blocks then gives every block its true start, so that
+    one long text is spread over as many tasks as it has blocks.
     """
-    w = Window.partitionBy(key).orderBy(*order)
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     # 0 and 3 end the line outside and inside quotes, 1 keeps the state and 2 turns it over
     effect = 2 * F.col("line").rlike(f"^{_OPEN_END}").cast("int") + F.col("line").rlike(f"^{_STILL_OPEN}").cast("int")
-    lines = lines.withColumn("_effect", effect)
-    place = F.row_number().over(w)
-    lines = lines.select("*", place.alias("_n"), F.count_if(F.col("_effect") == 2).over(upto).alias("_turns"))
-    fixed = F.when(F.col("_effect").isin(0, 3), F.struct("_n", "_turns", (F.col("_effect") % 2).alias("state")))
-    lines = lines.select("*", F.max(fixed).over(upto).alias("_fixed"))  # the last line that sets the state
-    state = F.col("_turns") + F.coalesce(F.col("_fixed.state") - F.col("_fixed._turns"), F.lit(0))
-    lines = lines.select(key, "line", "_n", (state % 2).alias("_state"))
-    by_place = Window.partitionBy(key).orderBy("_n")
-    start = 1 - F.lag("_state", 1, 0).over(by_place)
-    lines = lines.select("*", start.alias("_start"))
-    lines = lines.select("*", F.sum("_start").over(by_place.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("record"))
-    line = F.when(F.col("_state") == 0, F.regexp_replace("line", "\r$", "")).otherwise(F.col("line"))
-    records = lines.groupBy(key, "record").agg(F.array_sort(F.collect_list(F.struct("_n", line.alias("line")))).alias("_parts"))
+    lines = _chained(lines.select(key, block, order, "line", effect.alias("_effect")), [key, block], [order])
+    by_line = Window.partitionBy(key, block).orderBy("_n")
+    lines = lines.select(key, block, "line", "_n", "_chain", F.lag("_chain", 1, 1).over(by_line).alias("_before"))
+    upto = by_line.rowsBetween(Window.unboundedPreceding, 0)
+    begun = F.array(*(F.count_if(_state(F.col("_before"), s) == 0).over(upto) for s in (0, 1)))
+    lines = save(lines.select(key, block, "line", "_n", "_chain", begun.alias("_begun")), "csv-lines")
+
+    blocks = lines.groupBy(key, block).agg(F.max_by(F.struct("_chain", "_begun"), "_n").alias("_last"))
+    blocks = _chained(blocks.select(key, block, F.col("_last._chain").alias("_effect"), "_last._begun"), [key], [block])
+    by_block = Window.partitionBy(key).orderBy("_n")
+    blocks = blocks.withColumn("_start", _state(F.lag("_chain", 1, 1).over(by_block), 0))
+    ahead = F.sum(F.get("_begun", F.col("_start"))).over(by_block.rowsBetween(Window.unboundedPreceding, -1))
+    blocks = blocks.select(F.col(key).alias("_key"), F.col(block).alias("_of"), "_start", F.coalesce(ahead, F.lit(0)).alias("_ahead"))
+
+    lines = lines.join(blocks, F.col(key).eqNullSafe(F.col("_key")) & (F.col(block) == F.col("_of")))
+    record = (F.col("_ahead") + F.get("_begun", F.col("_start"))).cast("int")
+    line = F.when(_state(F.col("_chain"), F.col("_start")) == 0, F.regexp_replace("line", "\r$", "")).otherwise(F.col("line"))
+    records = lines.select(key, record.alias("record"), F.struct(block, "_n", line.alias("line")).alias("_part")) \
+        .groupBy(key, "record").agg(F.array_sort(F.collect_list("_part")).alias("_parts"))
     text = F.array_join(F.transform("_parts", lambda p: p["line"]), "\n")
     text = F.when(F.col("record") == 1, F.regexp_replace(text, "^" + BOM, "")).otherwise(text)
     return records.select(key, "record", text.alias("_text")).select(
@@ -206,7 +244,8 @@ def read_upload_texts(uploads: DataFrame) -> DataFrame:
     empty lines are no records.  An empty text has none at all.
     """
     lines = uploads.where("content != ''").select("upload_id", F.posexplode(F.split("content", "\n")).alias("_at", "line"))
-    records = csv_records(lines, "upload_id", ["_at"]).where((F.col("record") == 1) | (F.size("cells") > 0))
+    lines = lines.withColumn("_block", F.floor(F.col("_at") / BLOCK_LINES))
+    records = csv_records(lines, "upload_id", "_block", "_at").where((F.col("record") == 1) | (F.size("cells") > 0))
     number = F.row_number().over(Window.partitionBy("upload_id").orderBy("record")) - 1
     return records.select("upload_id", number.alias("record_no"), "cells")
 
@@ -266,7 +305,7 @@ def read_lines(spark: SparkSession, listing: DataFrame, paths: list[str]) -> Dat
     hidden = listing.where(hidden_name(F.col("path"))).select("path")
     rest = [p for p in paths if p.rpartition("/")[2][:1] not in ("_", ".")]
     lines = hidden.repartition(max(1, len(paths) - len(rest))).mapInArrow(_lines_of_files, "path string, _id long, line string").select(
-        "path", F.lit(0).cast("long").alias("_blk"), "_id", "line")
+        "path", F.floor(F.col("_id") / BLOCK_LINES).alias("_blk"), "_id", "line")
     if rest:
         shown = spark.read.option("lineSep", "\n").text([_GLOB.sub(r"\\\g<0>", p) for p in rest]).select(
             decoded(F.col("_metadata.file_path")).alias("path"), F.col("_metadata.file_block_start").alias("_blk"),
@@ -287,9 +326,9 @@ def scan_exports(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, Da
 
     Lines are read in file order and put together to records (see
     csv_records).  Cell counts may differ by record, so no shared
-    schema can swap columns between files.  Record numbering runs per file,
-    so one file's lines are ordered within one task, as for any
-    non-splittable CSV.
+    schema can swap columns between files.  A large file is read and numbered
+    in the blocks that Spark's reader cuts it into, line breaks in quotes
+    across their edges included.
     """
     paths = [r["path"] for r in listing.select("path").collect()]
     if not paths:
@@ -298,7 +337,7 @@ def scan_exports(spark: SparkSession, listing: DataFrame) -> tuple[DataFrame, Da
                             F.lit(None).cast("array<string>").alias("cells"))
         return files, rows
     lines = read_lines(spark, listing, paths)
-    recs = csv_records(lines, "path", ["_blk", "_id"])
+    recs = csv_records(lines, "path", "_blk", "_id")
     keyed = listing.select("file_id", same_path(full_path(spark, F.col("path"))).alias("_path"))
     recs = recs.join(keyed, same_path(full_path(spark, F.col("path"))) == F.col("_path")).select(
         "file_id", "record", "cells")

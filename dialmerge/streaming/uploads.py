@@ -16,6 +16,9 @@ content when none is selected); the files are read by the loader.
 
 from __future__ import annotations
 
+import time
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,13 +61,20 @@ def arrived(batch: DataFrame, input_dir: str, bucket: str) -> DataFrame:
 def ingest_stream(spark: SparkSession, input_dir: str, uploads: DataFrame | None, history: DataFrame,
                   tables: LoadTables, checkpoint: str, prefix: str = DEFAULT_PREFIX,
                   max_files_per_trigger: int | None = 1, available_now: bool = True,
-                  bucket: str = "local") -> StreamingQuery:
+                  bucket: str = "local", batch_log: str | None = None) -> StreamingQuery:
     """Start the loading stream over input_dir and return its query.
 
     uploads: the upload metadata of arriving files (file_id, path, bucket,
     object_name, uploaded_at), joined to each micro-batch by path.  What it
     does not list, or everything if it is None, is loaded as the file itself
     tells (see arrived).
+
+    With several files in a micro-batch, the calls inserted are those of one
+    file after another, for one pass over the tables.  batch_log names a table
+    that gets a row per micro-batch to compare such settings by: batch_id,
+    files, records, inserted, started_at and seconds.  A micro-batch that the
+    stream repeats after a stop has a row for each time; the repeat shows
+    only what was still open.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("recursiveFileLookup", True)
     if max_files_per_trigger:
@@ -78,10 +88,16 @@ def ingest_stream(spark: SparkSession, input_dir: str, uploads: DataFrame | None
             known = uploads.select(same_path(F.col("path")).alias("_path"), F.struct(*fields).alias("_known"))
             listing = listing.join(known, same_path(F.col("path")) == F.col("_path"), "left").select(
                 "path", *(F.coalesce(F.col(f"_known.{f}"), F.col(f)).alias(f) for f in fields))
-        if listing.limit(1).count() == 0:
+        if listing.isEmpty():
             return
+        started, clock = datetime.now(timezone.utc), time.monotonic()
         result = plan_pending(spark, listing, history, tables, prefix)
         commit_load(spark, result, tables)
+        if batch_log:
+            loaded = result.counts.agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("total"), F.lit(0)).alias("records"))
+            loaded.select(F.lit(batch_id).cast("long").alias("batch_id"), "files", "records",
+                          F.lit(result.inserted.count()).cast("long").alias("inserted"), F.lit(started).alias("started_at"),
+                          F.lit(time.monotonic() - clock).alias("seconds")).write.mode("append").parquet(batch_log)
 
     writer = arrivals.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from dialmerge.jobs.calls import extract_raw_fields
 from dialmerge.jobs.loads import trace_finished_records
+from dialmerge.jobs.records import normalize_exports
 from dialmerge.operators.matching import merge_staging, touched_days, within_days
-from dialmerge.plans.corrections import plan_retraction, retime_calls
+from dialmerge.plans.corrections import plan_retraction, rebuild_staging, rederived_calls, retime_calls
 from dialmerge.plans.ingest import LoadTables, append_calls, commit_load, plan_pending
 from dialmerge.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, STAGING_COLUMNS, STAGING_SCHEMA
 from dialmerge.sources.exports import read_table
@@ -100,3 +101,24 @@ def test_finished_records_are_traced(spark, tmp_path):
     found = sorted(tuple(r) for r in trace_finished_records(spark, str(tmp_path)).collect())
     assert found == [(1, 1, True, True, True, False), (1, 2, True, False, True, False), (1, 3, True, False, False, True),
                      (1, 4, False, False, False, False)]
+
+
+def test_staging_is_rebuilt_from_its_raw_records(spark, tmp_path):
+    raws = ['{"status":"OLD","Call_Date":"2024-03-02 11:02:00","phone_number":"(555) 01","Status":"SALE","null":["x","y"]}',
+            '{"call_date":"2024-03-02 11:02:00","leadid":null,"it\'s":"[a","status":""}', '{"call_date":"soon"}', '["call_date"]', "{'call_date':'2024-03-02 11:02:00'}",
+            '{"call_date":', "", None]
+    staged = calls(spark, [(str(i), 0, f"file {i}") for i in range(len(raws))], STAGING_SCHEMA)
+    texts = spark.createDataFrame([(str(i), r) for i, r in enumerate(raws)], "Phone string, text string")
+    staged = staged.join(texts, "Phone").withColumn("_raw", F.col("text")).select(*STAGING_COLUMNS)
+    out = rebuild_staging(staged, f"{tmp_path}/new", f"{tmp_path}/quarantine")
+    got = sorted((r.SourceFile, r.Phone, r.Disposition, r.Date.hour) for r in out.collect())
+    assert got == [("file 0", "55501", "SALE", 18), ("file 1", None, None, 18)]
+    assert sorted(r.Phone for r in spark.read.parquet(f"{tmp_path}/quarantine").collect()) == ["2", "3", "4", "5", "6", "7"]
+    again = rederived_calls(out).where("good").select(*STAGING_COLUMNS)
+    assert again.exceptAll(out).isEmpty() and again.count() == 2
+
+
+def test_rebuilt_staging_equals_the_normalised_exports(spark, data_dir):
+    loaded = normalize_exports(spark, f"{data_dir}/sf0.001").select(*STAGING_COLUMNS)
+    again = rederived_calls(loaded).where("good").select(*STAGING_COLUMNS)
+    assert again.exceptAll(loaded).isEmpty() and loaded.exceptAll(again).isEmpty()

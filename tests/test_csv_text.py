@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from dialmerge.sources.exports import read_upload_texts, scan_exports
+from dialmerge.sources.exports import csv_records, read_upload_texts, scan_exports
 
 
 def expected(text: str) -> list[list[str]]:
@@ -38,6 +38,32 @@ def test_records_equal_those_of_a_plain_reader(spark):
         assert got.get(i, []) == expected(text), repr(text)
 
 
+@pytest.mark.parametrize("block_lines", [1, 2, 5])
+def test_blocks_of_a_text_give_the_records_of_the_whole(spark, block_lines):
+    rng = random.Random(block_lines)
+    texts = CASES[1:] + ["".join(rng.choices(['"', ",", "\n", "\n", " ", "a"], k=80)) for _ in range(100)]
+    lines = [(i, at // block_lines, at, line) for i, text in enumerate(texts) for at, line in enumerate(text.split("\n"))]
+    rows = csv_records(spark.createDataFrame(lines, "text long, block long, at long, line string"), "text", "block", "at")
+    got = {}
+    for r in rows.orderBy("text", "record").collect():
+        if r.record == 1 or r.cells:
+            got.setdefault(r.text, []).append(r.cells)
+    for i, text in enumerate(texts):
+        assert got[i] == expected(text), repr(text)
+
+
+def test_one_file_is_read_in_several_blocks(spark, tmp_path):
+    text = "".join(f'{i},"first\nsecond, ""{i}"""\n' for i in range(400))
+    (tmp_path / "long.csv").write_text("n,note\n" + text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        _, rows = scan_exports(spark, spark.createDataFrame([(1, f"file:{tmp_path}/long.csv")], "file_id long, path string"))
+        assert [tuple(r) for r in rows.orderBy("row_no").select("row_no", "cells").collect()] == [
+            (i + 1, [str(i), f'first\nsecond, "{i}"']) for i in range(400)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_files_with_awkward_names_are_read_whole(spark, tmp_path):
     names = ["a b.csv", "100%.csv", "a%20b.csv", "x+y.csv", "é[1].csv", "{z}*.csv"]
     for i, name in enumerate(names):
