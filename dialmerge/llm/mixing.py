@@ -6,7 +6,8 @@ whole copies are certain.  For the fraction left, documents are ranked by the
 odds of a uniform random number divided by the odds of that fraction, and
 taken in this order until the target is met: an unequal-probability sample of
 fixed size.  A document too long for what is still open is passed over.  The
-last place goes to the document whose size fits best.
+last place goes to the document whose size fits best, and if that is too much,
+one taken earlier may make room.
 
 The random number is a hash of the key, so reruns agree.  No source is sorted
 whole: sums over slices of the ranking say which slice holds the first
@@ -133,14 +134,24 @@ def mix_sources(docs: DataFrame, key: str, source: str, size: str, weights: Data
     taken = F.exists("_passes", lambda p: (F.col("_size") <= p["most"]) & (p["after"].isNull() | (place > p["after"]))
                      & (p["before"].isNull() | (place < p["before"])))
     left = with_plan(due_rows.select("_source", "_rank", "_key", "_size"), passes).where(F.col("_rank").isNotNull() & ~taken)
-    best = left.where(F.abs(F.col("_size") - gap) < gap).groupBy("_source").agg(
-        F.min(F.struct(F.abs(F.col("_size") - gap).alias("miss"), F.col("_rank").alias("rank"), F.col("_key").alias("key"))).alias("_best"))
-    plan = with_plan(plan, passes.select("_source", "_passes"))
-    plan = cut_lineage(with_plan(plan, best).select("_source", "source_size", "target", "_wished", "_passes",
-                                                    F.col("_best.key").alias("_extra")))
+    best = left.groupBy("_source").agg(F.min(F.struct(
+        F.abs(F.col("_size") - gap).alias("miss"), F.col("_rank").alias("rank"), F.col("_key").alias("key"),
+        (F.col("_size") - gap).alias("over"))).alias("_best"))
+    plan = with_plan(plan, passes.select("_source", "_passes", "_gap"))
+    plan = cut_lineage(with_plan(plan, best).select("_source", "source_size", "target", "_wished", "_passes", "_gap", "_best"))
+    # where it is too much, the document that best makes up for it is left out, if that helps
+    over = F.col("_best.over")
+    given_up = with_plan(due_rows.select("_source", "_rank", "_key", "_size"), plan.where(over > 0).select("_source", "_passes", "_best")) \
+        .where(F.col("_rank").isNotNull() & taken).groupBy("_source").agg(F.min(F.struct(
+            F.abs(F.col("_size") - over).alias("miss"), F.col("_rank").alias("rank"), F.col("_key").alias("key"))).alias("_out"))
+    swap = F.coalesce(F.col("_out.miss") < F.least("_best.miss", "_gap"), F.lit(False))
+    plan = cut_lineage(with_plan(plan, given_up).select(
+        "_source", "source_size", "target", "_wished", "_passes", F.when(swap, F.col("_out.key")).alias("_left_out"),
+        F.when(swap | (F.col("_best.miss") < F.col("_gap")), F.col("_best.key")).alias("_extra")))
 
     out = docs.withColumns(measures | {"_key": F.xxhash64(F.col(key))})
     out = ranked(with_plan(out, plan))
-    more = F.col("_rank").isNotNull() & (F.coalesce(taken, F.lit(False)) | F.coalesce(F.col("_key") == F.col("_extra"), F.lit(False)))
+    more = F.col("_rank").isNotNull() & (F.coalesce(taken & ~F.col("_key").eqNullSafe(F.col("_left_out")), F.lit(False))
+                                            | F.coalesce(F.col("_key") == F.col("_extra"), F.lit(False)))
     copies = F.coalesce(F.floor("_due"), F.lit(0)) + F.when(more, 1).otherwise(0)
     return out.withColumn("copies", copies.cast("int")).select(*docs.columns, "source_size", "target", "copies")
