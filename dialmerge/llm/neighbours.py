@@ -57,13 +57,14 @@ def _leaves(points: np.ndarray) -> list[np.ndarray]:
 class Index:
     """The kd-tree over one block's projected vectors; equal vectors are one point."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, keep: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, copies: np.ndarray, keep: int):
         order = np.argsort(ids, kind="stable")
         distinct, self.owner = np.unique(vectors[order], axis=0, return_inverse=True)
         by_owner = np.argsort(self.owner.ravel(), kind="stable")
         starts = np.searchsorted(self.owner.ravel()[by_owner], np.arange(len(distinct) + 1))
         #: Of equal vectors the smallest ids; more than keep can't be among the nearest.
-        self.ids = [ids[order[by_owner[a:min(b, a + keep)]]] for a, b in zip(starts, starts[1:])]
+        members = (order[by_owner[a:min(b, a + keep)]] for a, b in zip(starts, starts[1:]))
+        self.ids = [np.repeat(ids[m], copies[m])[:keep] for m in members]
         self.vectors = distinct
         norms = (distinct ** 2).sum(1)
         self.reach = norms.max()
@@ -120,7 +121,9 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str, vector: str, k: int)
     queries = queries.dropDuplicates(["id"])
     row_blocks, query_blocks = (max(1, -(-d.count() // n)) for d, n in ((rows, BLOCK_ROWS), (queries, BLOCK_QUERIES)))
     block = [F.size("vector").alias("length"), "id", "vector"]
-    rows = rows.select(*block, F.pmod(F.xxhash64("id", F.rand(SEED)), F.lit(row_blocks)).alias("r"),
+    # equal rows are one with its number; more than k + 1 can't be among the nearest
+    rows = rows.groupBy("id", "vector").agg(F.least(F.count(F.lit(1)), F.lit(k + 1)).alias("copies"))
+    rows = rows.select(*block, "copies", F.pmod(F.xxhash64("id", "vector"), F.lit(row_blocks)).alias("r"),
                        F.explode(F.sequence(*map(_long, (0, query_blocks - 1)))).alias("q"))
     queries = queries.select(*block, F.explode(F.sequence(*map(_long, (0, row_blocks - 1)))).alias("r"),
                              F.pmod(F.xxhash64("id"), F.lit(query_blocks)).alias("q"))
@@ -128,7 +131,7 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str, vector: str, k: int)
     def search(there: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if there.empty or asked.empty:
             return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        index = Index(there["id"].to_numpy(), np.stack(there["vector"]), k + 1)
+        index = Index(there["id"].to_numpy(), np.stack(there["vector"]), there["copies"].to_numpy(), k + 1)
         wanted = np.stack(asked["vector"])
         found, scores = index.search(wanted, min(k + 1, len(index.vectors)))
         out = []
