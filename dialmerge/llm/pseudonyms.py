@@ -35,6 +35,7 @@ _PRINTED = "|".join(c.replace("([ -])", "[ -]").replace(r"\1", "[ -]") for c in
 # Where a value may begin.  Amid a row of digits only a printed card does, or another form.
 START = rf"(?<![A-Za-z0-9._%+-])(?=(?:{_OTHERS}|(?<![0-9][ -]){CARD}|{_PRINTED}){_END})"
 REACH, PARTS = 400, 12  # characters a value may take, and further starts within them
+SLICE = 200  # parts of a text that are put together at a time
 
 FIRST_DAY, DAYS_HIGH, DAYS_LOW = "1800-01-01", 400, 365  # dates permuted: 146,000 days, up to September 2199
 _LETTERS, _BASE26 = "abcdefghijklmnopqrstuvwxyz", "0123456789abcdefghijklmnop"
@@ -188,8 +189,17 @@ def _replace_all(text: Column, secret: str) -> Column:
                         F.concat(state["out"], F.array(F.when(inside, kept).otherwise(F.concat(p["new"], kept)))).alias("out"))
 
     found = _bind(F.split(text, START, -1), lambda parts: F.transform(parts, lambda part, i: look(parts, part, i)))
-    begin = F.struct(F.lit(0).alias("over"), F.array().cast("array<string>").alias("out"))
-    return F.array_join(F.aggregate(found, begin, step)["out"], "")
+    def begin(over: Column) -> Column:
+        return F.struct(over.alias("over"), F.array().cast("array<string>").alias("out"))
+
+    def fold_slice(state: Column, i: Column, parts: Column) -> Column:
+        return _bind(F.aggregate(F.slice(parts, i * SLICE + 1, F.lit(SLICE)), begin(state["over"]), step), lambda done: F.struct(
+            done["over"].alias("over"), F.concat(state["out"], F.array(F.array_join(done["out"], ""))).alias("out")))
+
+    # every step copies the pieces so far, so those of a slice are joined before the next begins
+    return _bind(found, lambda parts: F.array_join(F.aggregate(
+        F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / SLICE).cast("int")), begin(F.lit(0)),
+        lambda state, i: fold_slice(state, i, parts))["out"], ""))
 
 
 def pseudonymize(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
