@@ -1,12 +1,14 @@
 """CSV text as records: against Python's own reader, and files with awkward names."""
 
 import csv
+import glob
 import io
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from dialmerge.session import checkpoint_root
 from dialmerge.sources.exports import csv_records, read_upload_texts, scan_exports
 
 
@@ -72,3 +74,16 @@ def test_files_with_awkward_names_are_read_whole(spark, tmp_path):
     files, rows = scan_exports(spark, listing)
     assert sorted((r.file_id, r.cells[1]) for r in rows.collect()) == [(i, str(i)) for i in range(len(names))]
     assert files.where(F.size("header") == 2).count() == len(names)
+
+
+def test_line_breaks_in_long_texts(spark):
+    """Made-up records, every third with line breaks in a cell, over several blocks of lines."""
+    records = [[str(i), "a\n\n,b" * (i % 3 == 0) + '"x"' * (i % 5 == 0)] for i in range(300)]
+    out = io.StringIO()
+    csv.writer(out, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows(records)
+    lines = [(7, i // 150, i, line) for i, line in enumerate(out.getvalue().rstrip("\n").split("\n"))]
+    old = set(glob.glob(f"{checkpoint_root(spark)}/csv-numbers-*"))
+    rows = csv_records(spark.createDataFrame(lines, "text long, block long, at long, line string"), "text", "block", "at")
+    assert [r.cells for r in rows.orderBy("record").collect()] == records
+    (numbers,) = set(glob.glob(f"{checkpoint_root(spark)}/csv-numbers-*")) - old
+    assert spark.read.parquet(numbers).count() < len(lines) / 30  # what the lines are joined to stays small
