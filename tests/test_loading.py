@@ -1,14 +1,16 @@
 """Numbering large listings, known UTC times, and uploads that no listing names."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
 from dialmerge.functions.times import resolve_zone, to_utc
 from dialmerge.operators.files import ordered_number
 from dialmerge.operators.normalize import call_fields
-from dialmerge.plans.ingest import LoadTables
+from dialmerge.plans.ingest import LoadTables, append_calls, ingest_exports
 from dialmerge.schemas import CLEAN_SCHEMA
+from dialmerge.session import checkpoint_root
 from dialmerge.sources.exports import export_records
 from dialmerge.streaming.uploads import ingest_stream
 
@@ -50,3 +52,28 @@ def test_unlisted_uploads_are_loaded_once(spark, tmp_path):
         ingest_stream(spark, f"{tmp_path}/bucket", None, history, tables, str(tmp_path / "state")).awaitTermination()
         found = [r.Phone for r in spark.read.parquet(tables.clean).orderBy("Phone").collect()]
         assert found == [f"555000{k}" for k in range(1, n + 1)]
+
+
+def test_matching_moves_no_notes(spark, tmp_path):
+    """Made-up calls: one known to history twice without a phone, one new, one staged by no load."""
+    (tmp_path / "a.csv").write_text("call_date,phone_number,lead_id,call_notes\n2024-02-01 10:00:00,,L,leaks\n2024-02-01 11:00:00,5550,L,new\n")
+    at = dt.datetime(2024, 2, 1, 17, tzinfo=dt.timezone.utc)
+    history = spark.createDataFrame([tuple({"Date": at, "LeadID": "L"}.get(f.name) for f in CLEAN_SCHEMA)] * 2, CLEAN_SCHEMA)
+    listing = spark.createDataFrame([(1, f"{tmp_path}/a.csv", "b", "call-exports/a.csv", at)],
+                                    "file_id long, path string, bucket string, object_name string, uploaded_at timestamp")
+    old = set(glob.glob(f"{checkpoint_root(spark)}/ordered-cand-*"))
+    found = ingest_exports(spark, listing, history, LoadTables(*(f"{tmp_path}/{t}" for t in ("staging", "clean", "audit", "ledger"))))
+    assert sorted(r.CallNotes for r in found.collect()) == ["leaks", "leaks", "new"]
+    (matched,) = set(glob.glob(f"{checkpoint_root(spark)}/ordered-cand-*")) - old
+    assert "CallNotes" not in spark.read.parquet(matched).columns
+
+
+def test_hashes_reach_the_table_as_they_are(spark, tmp_path):
+    """Made-up calls: a hash that follows from its key, one that doesn't, and none."""
+    at = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
+    true = "2c26b46b68ffc68ff99b453c1d30413413422d706483bfa0f98a5e886266e7ae"  # of foo
+    rows = [("foo", true), ("foo", "other"), ("foo", None), (None, None), (None, "x")]
+    calls = spark.createDataFrame([tuple({"Date": at, "DedupKey": k, "RowHash": h}.get(f.name) for f in CLEAN_SCHEMA) for k, h in rows], CLEAN_SCHEMA)
+    append_calls(calls, f"{tmp_path}/clean")
+    found = spark.read.parquet(f"{tmp_path}/clean").select("DedupKey", "RowHash").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, rows))
