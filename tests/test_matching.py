@@ -1,8 +1,10 @@
 import datetime as dt
+import glob
 import random
 
 from dialmerge.operators import matching as M
 from dialmerge.operators.ordered import insert_in_batch_order
+from dialmerge.session import checkpoint_root
 
 T0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
 SCHEMA = "id int, Date timestamp, Phone string, LeadID string, ListID string, Disposition string"
@@ -97,3 +99,20 @@ def test_file_order_dense_key_against_brute_force(spark):
                 k[1] is not None and k[2] == r[2] and abs((k[1] - r[1]) // dt.timedelta(microseconds=1)) <= reach
                 for k in before))]
         assert ids(insert_in_batch_order(df, "b", tol)) == sorted(r[0] for r in kept), tol
+
+
+def test_chosen_rows_come_as_often_as_asked(spark):
+    keys = [0, 1, 62, 63, 64, 127, 1 << 33, (1 << 62) + 5]
+    rows = spark.createDataFrame([(k, f"row {k}") for k in keys], "call long, text string")
+    chosen = {0: 1, 63: 5, 64: 2, 1 << 33: 1, (1 << 62) + 5: 3}
+    found = M.take_copies(rows, spark.createDataFrame(list(chosen.items()), "call long, copies long"), "call")
+    assert found.columns == rows.columns
+    assert sorted(r.text for r in found.collect()) == sorted(f"row {k}" for k, n in chosen.items() for _ in range(n))
+
+
+def test_only_calls_of_several_batches_are_compared(spark):
+    df = spark.createDataFrame([(*call(1, 0, "1"), 1), (*call(2, 9, "1"), 2), (*call(3, 0, "2"), 2), (*call(4, 9, "2"), 2)], SCHEMA + ", b long")
+    old = set(glob.glob(f"{checkpoint_root(spark)}/ordered-state-*"))
+    assert ids(insert_in_batch_order(df, "b", 60)) == [1, 3, 4]
+    for state in set(glob.glob(f"{checkpoint_root(spark)}/ordered-state-*")) - old:
+        assert {r[0] for r in spark.read.parquet(state).select("_k0").collect()} <= {"1"}
